@@ -157,7 +157,7 @@ def parse_text(c: Column, dtype: T.DataType) -> Column:
     """
     value = _blank_to_null(c)
     if isinstance(dtype, T.DateType):
-        return F.try_to_date(F.trim(value), F.lit("dd/MM/yy"))
+        return F.try_to_date(F.trim(value), "dd/MM/yy")
     if isinstance(dtype, T.StringType):
         return F.when(c == "", None).otherwise(c)
     return F.trim(value).try_cast(dtype)
