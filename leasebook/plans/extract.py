@@ -61,9 +61,14 @@ def lease_extract_load(extract: DataFrame, quarantine_path: str | None = None,
 
 def rejected_rows(extract: DataFrame) -> DataFrame:
     """The original text of every rejected row, with its reason."""
-    reason = parse_extract(extract)["reject_reason"]
-    return extract.select(*extract.columns, reason.alias("reject_reason")) \
-        .where(F.col("reject_reason").isNotNull())
+    failures = []
+    for src, ours in EXTRACT_COLUMNS.items():
+        raw = F.when(F.col(src) == "", None).otherwise(F.col(src))
+        failures.append(F.when(raw.isNotNull() & _parsed(raw, _TYPES[ours]).isNull(), F.lit(ours)))
+    reason = F.concat_ws(",", *failures)
+    return extract.select(*extract.columns,
+                          F.concat(F.lit("unparseable:"), reason).alias("reject_reason")) \
+        .where(reason != "")
 
 
 def _as_text(column: str, attribute: str) -> Column:
