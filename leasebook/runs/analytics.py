@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leasebook.config import Params
 from leasebook.plans import collections as cl
 from leasebook.plans import extract as ex
+from leasebook.plans import history as hs
 from leasebook.plans import metrics as mt
 from leasebook.plans import portfolio as pf
 from leasebook.plans import quality as qa
@@ -176,6 +177,13 @@ def report_change_between_cutoffs(spark: SparkSession, book_dir: str) -> DataFra
     return pf.report_change(before, after)
 
 
+def borrowing_base_history(spark: SparkSession, book_dir: str) -> DataFrame:
+    """The borrowing base at every month-end from January 2018 to June 2024."""
+    from leasebook.runs.streams import month_ends
+    cutoffs = month_ends(date(2018, 1, 31), date(2024, 6, 30))
+    return hs.borrowing_base_history(_book(spark, book_dir), cutoffs, P)
+
+
 # Cash and credit
 
 def instalment_settlement_status(spark: SparkSession, book_dir: str) -> DataFrame:
