@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leasebook.model import EXTRACT_COLUMNS, STORED
-from leasebook.session import shared_dir
+from leasebook.session import stage
 
 # Attributes the extract carries besides the lease id, in lease-table order.
 ATTRIBUTES = [c for c in EXTRACT_COLUMNS.values() if c != "lease_id"]
@@ -45,8 +45,8 @@ def lease_extract_load(extract: DataFrame, quarantine_path: str | None = None,
                        materialize: bool = True) -> DataFrame:
     """Parsed extract rows, identical rows once; rejected rows go to quarantine.
 
-    With ``materialize`` the parsed rows are checkpointed to the shared
-    checkpoint folder: plans built on them (reconciliation, merge) then start
+    With ``materialize`` the parsed rows are staged in the shared checkpoint
+    folder: plans built on them (reconciliation, merge) then start
     from a small stored table instead of re-deriving fifteen parse expressions.
     """
     parsed = parse_extract(extract)
@@ -54,8 +54,7 @@ def lease_extract_load(extract: DataFrame, quarantine_path: str | None = None,
         rejected_rows(extract).write.mode("overwrite").parquet(quarantine_path)
     out = parsed.where(F.col("reject_reason").isNull()).select(*LEASE_COLUMNS).distinct()
     if materialize:
-        shared_dir(extract.sparkSession)
-        out = out.checkpoint(eager=True)
+        out = stage(out, "extract-parsed")
     return out
 
 

@@ -55,3 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`shared_dir` for one run's outputs."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str):
+    """Write ``df`` once as Parquet under :func:`shared_dir` and read it back.
+
+    This cuts the lineage: later actions read the stored rows instead of
+    re-running the plan, and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

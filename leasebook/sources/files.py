@@ -63,11 +63,16 @@ def sink_partitioned_parquet(report: DataFrame, root: str,
     """Overwrite a Parquet data set partitioned by ``partition_by``.
 
     Rows are first clustered on the partition columns so each folder gets one
-    file instead of one per task. ``dynamic`` replaces only the partitions the
-    rows fall in and keeps every other folder.
+    file instead of one per task. The number of write tasks is fixed to the
+    cluster's parallelism: left to AQE, a small report would be coalesced
+    into one task that creates every folder in turn. ``dynamic`` replaces only
+    the partitions the rows fall in and keeps every other folder.
     """
     mode = "dynamic" if dynamic else "static"
-    (report.repartition(*partition_by).write.mode("overwrite")
+    spark = report.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (report.repartition(tasks, *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", mode).options(**COMMIT_OPTIONS)
      .partitionBy(*partition_by).parquet(root))
     return root
