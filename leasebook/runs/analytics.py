@@ -250,3 +250,20 @@ def schedule_rebuild_check(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def realised_yield(spark: SparkSession, book_dir: str) -> DataFrame:
     return yl.realised_yield(_book(spark, book_dir), P)
+
+
+# Credit models
+
+def default_risk_model(spark: SparkSession, book_dir: str) -> DataFrame:
+    from leasebook.plans import models
+    return models.default_risk_model(_book(spark, book_dir), P)
+
+
+def payment_delay_model(spark: SparkSession, book_dir: str) -> DataFrame:
+    from leasebook.plans import models
+    return models.payment_delay_model(_book(spark, book_dir), P)
+
+
+def lease_segments(spark: SparkSession, book_dir: str) -> DataFrame:
+    from leasebook.plans import models
+    return models.lease_segments(_book(spark, book_dir), P)
