@@ -92,4 +92,5 @@ def loaded_payments(spark: SparkSession, target: str) -> DataFrame:
     """The clean payments table: every loaded row, all payment columns."""
     if not versions_exist(spark, target):
         return spark.createDataFrame([], STORED["payments"])
-    return spark.read.schema(STORED["payments"]).parquet(target)
+    return spark.read.schema(STORED["payments"]).parquet(target) \
+        .select(*STORED["payments"].fieldNames())
