@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -37,7 +37,6 @@ class Params:
     payments_recorded_before: datetime | None = None
     # Point-in-time runs take metrics in force at this instant instead of live rows.
     metrics_as_of: datetime | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if self.policy not in (COMPAT, CORRECTED):
