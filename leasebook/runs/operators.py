@@ -1,6 +1,6 @@
 """Each building block of the report run on its own over the whole book.
 
-These jobs expose the intermediate results a reviewer of the report checks:
+These jobs expose the intermediate results a credit analyst checks the report by:
 the filtered inputs, every join, the per-row allocation and the conversions.
 """
 
