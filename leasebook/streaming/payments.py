@@ -82,7 +82,10 @@ def daily_totals(spark: SparkSession, book_dir: str, root: str, checkpoint: str,
 
     The totals are small (one row per calendar day), so each micro-batch
     publishes them whole as a new version of the totals table; late rows are
-    appended to ``<root>/late`` through an exactly-once file sink.
+    appended to ``<root>/late`` through an exactly-once file sink. Each
+    snapshot marks a day ``closed`` once a row recorded 31 days or more after
+    it has arrived: rows come roughly in recording order, so any later row for
+    that day is late and cannot change its total.
     """
     valid = _valid(table_stream(spark, book_dir, "payments"), params) \
         .where(F.col("payment_date").isNotNull()).dropDuplicates(["payment_id"])
@@ -93,10 +96,13 @@ def daily_totals(spark: SparkSession, book_dir: str, root: str, checkpoint: str,
     totals = valid.where(~is_late()).groupBy("payment_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.coalesce(F.sum("amount"), _zero()).cast(TOTAL).alias("amount"),
-        F.coalesce(F.sum("amount_vat"), _zero()).cast(TOTAL).alias("amount_vat"))
+        F.coalesce(F.sum("amount_vat"), _zero()).cast(TOTAL).alias("amount_vat"),
+        F.max("recorded_at").alias("last_recorded"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        versions.write_version(batch, f"{root}/totals")
+        newest = batch.agg(F.max("last_recorded")).first()[0]
+        closed = F.lit(False) if newest is None else late_threshold() <= F.lit(newest)
+        versions.write_version(batch.withColumn("closed", closed), f"{root}/totals")
 
     totals_query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
                     .option("checkpointLocation", f"{checkpoint}/totals")
@@ -104,8 +110,19 @@ def daily_totals(spark: SparkSession, book_dir: str, root: str, checkpoint: str,
     run_to_end(late_query)
     run_to_end(totals_query)
     schema = "payment_date date, payments bigint, amount decimal(38,4), amount_vat decimal(38,4)"
-    latest = versions.read_latest(spark, f"{root}/totals", schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+    latest = versions.read_latest(spark, f"{root}/totals")
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return latest.select("payment_date", "payments", "amount", "amount_vat")
+
+
+def closed_days(spark: SparkSession, root: str) -> DataFrame:
+    """The days of the latest daily-totals snapshot that can no longer change."""
+    latest = versions.read_latest(spark, f"{root}/totals")
+    if latest is None:
+        return spark.createDataFrame(
+            [], "payment_date date, payments bigint, amount decimal(38,4), amount_vat decimal(38,4)")
+    return latest.where(F.col("closed")).select("payment_date", "payments", "amount", "amount_vat")
 
 
 LEASE_CASH = T.StructType([

@@ -79,3 +79,14 @@ def test_outstanding_stream_equals_batch(spark, sf0001, feed):
     out = tempfile.mkdtemp(prefix="refresh-")
     got = sb.outstanding_stream(spark, feed_dir, book, f"{out}/r", f"{out}/ck")
     assert _same(got, balances.outstanding_balance(book))
+
+
+def test_daily_totals_close_old_days(spark, feed):
+    feed_dir, _ = feed
+    out = tempfile.mkdtemp(prefix="daily-closed-")
+    totals = sp.daily_totals(spark, feed_dir, f"{out}/r", f"{out}/ck")
+    closed = sp.closed_days(spark, f"{out}/r")
+    n_closed, n_all = closed.count(), totals.count()
+    assert 0 < n_closed < n_all
+    newest = totals.agg(F.max("payment_date")).first()[0]
+    assert closed.where(F.col("payment_date") == newest).count() == 0
