@@ -7,7 +7,9 @@ the new mark is recorded in ``<target>/_progress`` only after the rows are
 committed. A run stopped part way is simply repeated: it starts from the same
 mark and replaces the same partition, so nothing is lost or stored twice.
 Copies of a payment are identical rows, so they share a recording time and
-always fall in one run, where they are kept once.
+always fall in one run, where they are kept once. The window compares
+``recorded_at`` with constant instants, so it is pushed into the Parquet
+scan and a run reads only the row groups recorded in its window.
 """
 
 from __future__ import annotations
@@ -63,12 +65,12 @@ def load_increment(spark: SparkSession, source: DataFrame, target: str, horizon:
     """
     if not known_mark:
         mark = high_water_mark(spark, target)
-    recorded = F.unix_micros(F.col("recorded_at"))
-    window = recorded <= F.lit(utc_micros(horizon))
+    recorded = F.col("recorded_at")
+    window = recorded <= F.timestamp_micros(F.lit(utc_micros(horizon)))
     if mark is not None:
-        window = window & (recorded > F.lit(mark))
+        window = window & (recorded > F.timestamp_micros(F.lit(mark)))
     rows = source.where(window)
-    newest, count = rows.agg(F.max(recorded), F.count(F.lit(1))).first()
+    newest, count = rows.agg(F.unix_micros(F.max(recorded)), F.count(F.lit(1))).first()
     if not count:
         return mark
     start = -1 if mark is None else mark
