@@ -40,7 +40,8 @@ def _cast_cash(df: DataFrame) -> DataFrame:
 
 
 def outstanding_stream(spark: SparkSession, book_dir: str, book: Book, root: str,
-                       checkpoint: str, params: Params = Params()) -> DataFrame:
+                       checkpoint: str, params: Params = Params(),
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Every lease's outstanding balance at the cut-off, refreshed per micro-batch.
 
     Repeated payment rows count each time, as in the month-end report.
@@ -50,7 +51,8 @@ def outstanding_stream(spark: SparkSession, book_dir: str, book: Book, root: str
     empty_cash = spark.createDataFrame([], INVOICE_CASH)
     append_batch(outstanding_balance(book, params, cash=empty_cash), INITIAL_BATCH, balance_log)
 
-    payments = flt.payments_as_of(table_stream(spark, book_dir, "payments"), params.as_of,
+    payments = flt.payments_as_of(table_stream(spark, book_dir, "payments", max_files_per_trigger),
+                                  params.as_of,
                                   params.payment_statuses)
     running = _cast_cash(agg.payment_totals(payments))
 

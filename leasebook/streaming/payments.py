@@ -132,13 +132,14 @@ LEASE_CASH = T.StructType([
 
 
 def lease_cash_totals(spark: SparkSession, book_dir: str, invoices: DataFrame, root: str,
-                      checkpoint: str, params: Params = Params()) -> DataFrame:
+                      checkpoint: str, params: Params = Params(),
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each lease's valid cash received, kept current as payments stream in.
 
     Per-lease totals live in the query's state; each batch appends the
     leases it changed to a changelog, whose latest row per lease is the table.
     """
-    stream = _valid(table_stream(spark, book_dir, "payments"), params) \
+    stream = _valid(table_stream(spark, book_dir, "payments", max_files_per_trigger), params) \
         .dropDuplicates(["payment_id"]) \
         .join(invoices.select("invoice_id", "lease_id"), "invoice_id")
     totals = stream.groupBy("lease_id").agg(

@@ -90,3 +90,28 @@ def test_daily_totals_close_old_days(spark, feed):
     assert 0 < n_closed < n_all
     newest = totals.agg(F.max("payment_date")).first()[0]
     assert closed.where(F.col("payment_date") == newest).count() == 0
+
+
+def test_balances_over_several_batches_equal_batch(spark, sf0001, feed):
+    feed_dir, names = feed
+    book = load_book(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="refresh-batches-")
+    got = sb.outstanding_stream(spark, feed_dir, book, f"{out}/r", f"{out}/ck",
+                                max_files_per_trigger=1)
+    batches = [n for n in os.listdir(f"{out}/r/invoice_cash") if n.startswith("batch_id=")]
+    assert len(batches) == len(names)
+    assert _same(got, balances.outstanding_balance(book))
+
+
+def test_lease_cash_over_several_batches(spark, sf0001, feed):
+    feed_dir, names = feed
+    out = tempfile.mkdtemp(prefix="lease-cash-")
+    invoices = read_table(spark, sf0001, "invoices")
+    got = sp.lease_cash_totals(spark, feed_dir, invoices, f"{out}/r", f"{out}/ck",
+                               max_files_per_trigger=1)
+    p = distinct_payments(read_table(spark, sf0001, "payments")).where(F.col("status_id").isin(1, 3))
+    want = p.join(invoices.select("invoice_id", "lease_id"), "invoice_id").groupBy("lease_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("amount"),
+        F.max("payment_date").alias("last_payment_date"))
+    assert _same(got, want)
