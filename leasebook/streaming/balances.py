@@ -18,7 +18,8 @@ from leasebook.model import TOTAL, Book, RATE
 from leasebook.operators import aggregates as agg
 from leasebook.operators import filters as flt
 from leasebook.plans.balances import outstanding_balance
-from leasebook.streaming.sources import append_batch, current_rows, run_to_end, table_stream
+from leasebook.streaming.sources import (append_batch, current_rows, run_to_end, snapshot_rows,
+                                         table_stream)
 
 INVOICE_CASH = T.StructType([
     T.StructField("invoice_id", T.LongType()), T.StructField("pay_rows", T.LongType()),
@@ -41,13 +42,18 @@ def _cast_cash(df: DataFrame) -> DataFrame:
 
 def outstanding_stream(spark: SparkSession, book_dir: str, book: Book, root: str,
                        checkpoint: str, params: Params = Params(),
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       snapshot_every: int = 8) -> DataFrame:
     """Every lease's outstanding balance at the cut-off, refreshed per micro-batch.
 
     Repeated payment rows count each time, as in the month-end report.
-    ``book`` supplies the static tables; its payments are ignored.
+    ``book`` supplies the static tables; its payments are ignored. Every
+    ``snapshot_every`` batches the current invoice cash is snapshotted, so a
+    batch reads the latest snapshot and the few changelog batches after it
+    rather than the whole history.
     """
     cash_log, balance_log = f"{root}/invoice_cash", f"{root}/balances"
+    cash_snapshots = f"{root}/invoice_cash_snapshots"
     empty_cash = spark.createDataFrame([], INVOICE_CASH)
     append_batch(outstanding_balance(book, params, cash=empty_cash), INITIAL_BATCH, balance_log)
 
@@ -58,13 +64,15 @@ def outstanding_stream(spark: SparkSession, book_dir: str, book: Book, root: str
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         append_batch(changed, batch_id, cash_log)
-        cash = current_rows(spark, cash_log, ["invoice_id"], INVOICE_CASH)
+        cash = current_rows(spark, cash_log, ["invoice_id"], INVOICE_CASH, cash_snapshots)
         batch_invoices = spark.read.schema(INVOICE_CASH).parquet(f"{cash_log}/batch_id={batch_id}")
         touched = book.invoice.join(batch_invoices.select("invoice_id"), "invoice_id", "left_semi") \
             .select("lease_id").distinct()
         scoped = book.replace(cashflow=book.cashflow.join(touched, "lease_id", "left_semi"),
                               lease=book.lease.join(touched, "lease_id", "left_semi"))
         append_batch(outstanding_balance(scoped, params, cash=cash), batch_id, balance_log)
+        if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+            snapshot_rows(spark, cash_log, ["invoice_id"], INVOICE_CASH, cash_snapshots, batch_id)
 
     query = (running.writeStream.outputMode("update").foreachBatch(refresh)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

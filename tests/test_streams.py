@@ -97,9 +97,10 @@ def test_balances_over_several_batches_equal_batch(spark, sf0001, feed):
     book = load_book(spark, sf0001)
     out = tempfile.mkdtemp(prefix="refresh-batches-")
     got = sb.outstanding_stream(spark, feed_dir, book, f"{out}/r", f"{out}/ck",
-                                max_files_per_trigger=1)
+                                max_files_per_trigger=1, snapshot_every=2)
     batches = [n for n in os.listdir(f"{out}/r/invoice_cash") if n.startswith("batch_id=")]
     assert len(batches) == len(names)
+    assert sorted(os.listdir(f"{out}/r/invoice_cash_snapshots")) == ["v=1", "v=3"]
     assert _same(got, balances.outstanding_balance(book))
 
 
