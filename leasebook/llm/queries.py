@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leasebook.llm import lines, packing, token_counts
+from leasebook.llm import lines, near_duplicates, packing, quality, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +25,13 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under a unigram vocabulary of 32,000 pieces."""
     return token_counts.count_tokens(_documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, folder), words=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How fit each document is for training, learned from the labelled ones."""
+    return quality.score_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
