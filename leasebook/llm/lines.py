@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from leasebook.llm.texts import SPACES, id_and_text, map_rows
 
@@ -16,43 +17,48 @@ def _key(line: bytes, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(line.lower())
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Remove lines found in at least ``min_docs`` documents, but for the largest ``doc_id``.
-
-    Lines are compared without ASCII blanks at either end and with A-Z in lower case; those
-    under ``min_chars`` characters always stay. Returns ``doc_id, text, n_lines, n_dropped``,
-    one row per input row, kept lines in their order. A null or empty text is one empty line.
-    Repeated rows of one ``doc_id`` count as one document; a null ``doc_id`` is one document
-    that comes before all others. Other columns are ignored; an empty table gives no rows.
-
-    Counting is a plain aggregate, so a line shared by a third of all documents is summed
-    where it is read. Only the hashes to drop travel back to the documents.
-    """
-    docs = id_and_text(docs)
-
+def _dropped_keys(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """``at, drops``: the hashes of the lines that each document loses."""
     def keys():
         def each(doc_id, text):
             found = {_key(line, min_chars) for line in text.encode().split(b"\n")} - {None}
             return [(doc_id, key) for key in found]
         return each
 
-    held = map_rows(docs, keys, "doc_id long, key binary").withColumn(
-        "doc_id", F.coalesce("doc_id", F.lit(-2**63)))
-    common = held.groupBy("key").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")) \
+    held = map_rows(id_and_text(docs), keys, "doc_id long, key binary").select(_place("doc_id"), "key")
+    common = held.groupBy("key").agg(F.countDistinct("at").alias("n"), F.max("at").alias("keeper")) \
         .filter(F.col("n") >= min_docs)
-    drops = held.join(common, "key").filter("doc_id <> keeper") \
-        .groupBy("doc_id").agg(F.collect_set("key").alias("drops"))
+    return held.join(common, "key").filter("at <> keeper").groupBy("at").agg(F.collect_set("key").alias("drops"))
+
+
+def _place(doc_id: str | Column) -> Column:
+    """A document's place among the others; a null id comes first."""
+    return F.coalesce(doc_id, F.lit(-2**63)).alias("at")
 
-    def rebuild():
-        def each(doc_id, text, drops):
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+    """Remove lines found in at least ``min_docs`` documents, but for the largest ``doc_id``.
+
+    Lines are compared without ASCII blanks at either end and with A-Z in lower case; those
+    under ``min_chars`` characters always stay. Returns the rows as they came in a struct
+    ``document``, with ``text`` (the kept lines in their order), ``n_lines`` and ``n_dropped``
+    beside it, so no column name can clash. A null or empty text is one empty line. Repeated
+    rows of one ``doc_id`` count as one document; a null ``doc_id`` is one document that comes
+    before all others. An empty table gives no rows.
+
+    Counting is a plain aggregate, so a line shared by a third of all documents is summed
+    where it is read. Only the hashes to drop travel back to the documents.
+    """
+    @F.pandas_udf("text string, n_lines long, n_dropped long")
+    def rebuild(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, keys in zip(texts, drops):
             lines = text.encode().split(b"\n")
-            if not drops:
-                return [(doc_id, text, len(lines), 0)]
-            drops = set(drops)
-            kept = [line for line in lines if _key(line, min_chars) not in drops]
-            return [(doc_id, b"\n".join(kept).decode(), len(lines), len(lines) - len(kept))]
-        return each
+            keys = set() if keys is None else set(keys)
+            kept = [line for line in lines if _key(line, min_chars) not in keys] if keys else lines
+            rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
+        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.withColumn("at", F.coalesce("doc_id", F.lit(-2**63))).join(
-        drops.withColumnRenamed("doc_id", "at"), "at", "left").select("doc_id", "text", "drops")
-    return map_rows(joined, rebuild, "doc_id long, text string, n_lines long, n_dropped long")
+    whole = docs.select(_place(F.col("doc_id").cast("long")), F.struct(*docs.columns).alias("document"))
+    return whole.join(_dropped_keys(docs, min_chars, min_docs), "at", "left").select(
+        "document", rebuild(F.coalesce("document.text", F.lit("")), "drops").alias("kept")).select("document", "kept.*")

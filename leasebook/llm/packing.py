@@ -105,13 +105,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 own = ids[start:start + 4 * capacity]
                 length = len(own) // 4
                 yield (doc_id, piece, start // 4, length, zlib.crc32(own), part, seen[length]) \
-                    + ((array("I", own).tolist(),) if keep_ids else ())
+                    + ((np.frombuffer(own, np.int32),) if keep_ids else ())
                 seen[length] += 1
         return each
 
     return map_rows(id_and_text(docs), make,
                     "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
-                    + ", ids array<int>" * keep_ids, rows_per_batch=2_000 if keep_ids else 20_000)
+                    + ", ids array<int>" * keep_ids, rows_per_batch=1_000 if keep_ids else 20_000)
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096, end_id: int = 1,

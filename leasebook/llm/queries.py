@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leasebook.llm import lines, near_duplicates, packing, quality, token_counts
+from leasebook.llm import decontamination, lines, near_duplicates, packing, quality, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once lines shared by three or more documents are dropped."""
     return lines.drop_repeated_lines(_documents(spark, folder)).select(
-        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+        "document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How fit each document is for training, learned from the labelled ones."""
     return quality.score_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, word for word or nearly so."""
+    return decontamination.benchmark_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
