@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leasebook.llm import decontamination, lines, near_duplicates, packing, quality, token_counts
+from leasebook.llm import decontamination, fingerprints, lines, near_duplicates, packing, quality, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +40,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, word for word or nearly so."""
     return decontamination.benchmark_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they hold up when a third of the text changes."""
+    return fingerprints.compare_with_edits(_documents(spark, folder))
