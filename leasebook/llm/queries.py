@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leasebook.llm import decontamination, fingerprints, lines, near_duplicates, packing, quality, token_counts
+from leasebook.llm import (decontamination, fingerprints, language_model, lines, near_duplicates, packing, quality,
+                           token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +46,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how they hold up when a third of the text changes."""
     return fingerprints.compare_with_edits(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document under a model learned from four fifths of them."""
+    return language_model.score_texts(_documents(spark, folder))

@@ -82,7 +82,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a text, in order.
+    """A 64-bit hash of each word of a text, in order."""
+    return words_at(text)[0]
+
+
+def words_at(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first byte and end of each word of a text, in order.
 
     Words are runs of bytes other than ASCII blanks, compared with A-Z in lower case. The
     hash is polynomial, so all words of a text take a few whole-array steps.
@@ -92,13 +97,14 @@ def word_hashes(text: bytes) -> np.ndarray:
     word[1:-1] = ~_BLANK[data]
     edges = np.flatnonzero(np.diff(word))
     if not len(edges):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), edges, edges
     starts, ends = edges[::2], edges[1::2]
     powers = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * powers[len(data):0:-1], out=sums[1:])
     # Each word's sum carries a power that depends on its place; bring all to the same one.
-    return mix((sums[ends] - sums[starts]) * _inverse_powers(len(data) + 1)[len(data) - ends + 1])
+    hashes = mix((sums[ends] - sums[starts]) * _inverse_powers(len(data) + 1)[len(data) - ends + 1])
+    return hashes, starts, ends
 
 
 _INVERSE = pow(_BASE, -1, 2**64)
