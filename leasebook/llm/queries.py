@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leasebook.llm import (decontamination, fingerprints, language_model, lines, near_duplicates, packing, quality,
-                           token_counts)
+                           secrets, token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,9 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of each document under a model learned from four fifths of them."""
     return language_model.score_texts(_documents(spark, folder))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, by place and kind."""
+    return secrets.find_secrets(_documents(spark, folder)).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
