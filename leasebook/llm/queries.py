@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leasebook.llm import (decontamination, fingerprints, language_model, lines, near_duplicates, packing, quality,
-                           secrets, token_counts)
+                           repeats, secrets, token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +57,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document, by place and kind."""
     return secrets.find_secrets(_documents(spark, folder)).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    return repeats.drop_repeated_strings(_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -50,16 +50,16 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random value, lower-case form and blankness of each byte."""
+    """A random value for each byte, the same with A-Z in lower case, and which are blank."""
     random = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     blank = np.zeros(256, bool)
     blank[list(SPACES)] = True
-    return random[lower], lower, blank
+    return random, random[lower], blank
 
 
-_VALUE, _LOWER, _BLANK = _tables()
+_EXACT, _VALUE, _BLANK = _tables()
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS = np.ones(1, np.uint64)
 
@@ -99,12 +99,21 @@ def words_at(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(edges):
         return np.zeros(0, np.uint64), edges, edges
     starts, ends = edges[::2], edges[1::2]
-    powers = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * powers[len(data):0:-1], out=sums[1:])
-    # Each word's sum carries a power that depends on its place; bring all to the same one.
-    hashes = mix((sums[ends] - sums[starts]) * _inverse_powers(len(data) + 1)[len(data) - ends + 1])
-    return hashes, starts, ends
+    return range_hashes(_VALUE[data])(starts, ends), starts, ends
+
+
+def range_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hash of any ranges of ``values``, equal for equal content."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _powers(n + 1)[n:0:-1], out=sums[1:])
+    # Each range's sum carries a power that depends on its place; bring all to the same one.
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * _inverse_powers(n + 1)[n - ends + 1])
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """Random values of bytes as they are, for ``range_hashes``."""
+    return _EXACT[data]
 
 
 _INVERSE = pow(_BASE, -1, 2**64)
