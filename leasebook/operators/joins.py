@@ -9,6 +9,8 @@ which is unique, so their shuffles are even however skewed leases are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -23,10 +25,13 @@ def join_vat(schedule: DataFrame, vat: DataFrame) -> DataFrame:
                          ["cashflow_id", "lease_id"], "left")
 
 
-def join_invoices(schedule: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Invoices on instalment id and lease id (pass valid invoices only). Can fan out."""
+def join_invoices(schedule: DataFrame, invoice: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Invoices on instalment id and lease id (pass valid invoices only). Can fan out.
+
+    ``carry`` names further invoice columns to keep, such as the cash of each invoice.
+    """
     inv = invoice.select("cashflow_id", "lease_id", "invoice_id",
-                         invoice["is_initial"].alias("invoice_is_initial"))
+                         invoice["is_initial"].alias("invoice_is_initial"), *carry)
     return schedule.join(inv, ["cashflow_id", "lease_id"], "left")
 
 

@@ -4,8 +4,9 @@ Plan shape. Payments are filtered to the cut-off and reduced to one row per
 invoice (partial aggregation, so a heavily paid invoice is combined
 map-side). Live instalments meet VAT and valid invoices on
 ``(cashflow_id, lease_id)``, which is unique per instalment, so those
-shuffles are even however skewed a lease is; the per-invoice totals join on
-``invoice_id``. Only after grouping to the ledger grain are the lease's
+shuffles are even however skewed a lease is. The per-invoice totals join the
+invoices first: many instalments have no invoice, and joined on ``invoice_id``
+they would all meet in one task. Only after grouping to the ledger grain are the lease's
 attributes joined, on ``lease_id``: the lease table has one row per id, so
 this join is either broadcast (when Spark measures it small) or sort-merged
 with AQE splitting an oversized lease partition.
@@ -45,8 +46,8 @@ def matched_instalments(book: Book, params: Params, cash: DataFrame | None = Non
     cash = cash if cash is not None else cash_by_invoice(book, params)
     live = flt.live_cashflows(book.cashflow).select(*SCHEDULE_COLS)
     with_vat = jn.join_vat(live, book.vat)
-    invoiced = jn.join_invoices(with_vat, flt.valid_invoices(book.invoice, params.invoice_statuses))
-    return jn.join_payments(invoiced, cash)
+    invoices = jn.join_payments(flt.valid_invoices(book.invoice, params.invoice_statuses), cash)
+    return jn.join_invoices(with_vat, invoices, CASH_COLS)
 
 
 def ledger_rows(matched: DataFrame) -> DataFrame:

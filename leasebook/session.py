@@ -7,7 +7,6 @@ executor can reach, so a lost executor never takes state with it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +39,23 @@ def build_session(master: str | None = None, app_name: str = "leasebook",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when none is set."""
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    Where none is set, a new folder on the default file system serves. Only a local master may
+    use a local one: executors elsewhere would each write to their own disk.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="leasebook-")
+        home = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration()).getHomeDirectory().toString()
+        if home.startswith("file:"):
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            home = sc.getConf().get("spark.local.dir", "/tmp")
+        configured = f"{home}/leasebook-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -68,3 +68,10 @@ def test_sample_is_reproducible_and_near_one_percent(book):
     m = book.payment.select("payment_id").distinct().count()
     n = a.count()
     assert abs(n - 0.01 * m) <= 4 * (0.01 * m) ** 0.5 + 1
+
+
+def test_rate_solver_finds_rates_far_from_the_usual():
+    from leasebook.plans.yields import solve_rate
+    for rate in (1e6, 300.0, 0.1, -0.9999):
+        times = np.array([0.0, 1.0])
+        assert solve_rate(times, np.array([-1.0, 1.0 + rate])) == pytest.approx(rate, rel=1e-6)

@@ -1,5 +1,6 @@
 """The month-end job's outputs: one CSV file, a partitioned data set, subset reruns."""
 
+import dataclasses
 import glob
 import os
 import tempfile
@@ -65,3 +66,22 @@ def test_partition_filter_reaches_the_folders(spark, book):
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "lease_id" in plan.split("PartitionFilters")[1][:200]
     assert back.count() == rep.where(F.col("lease_id") == one).count()
+
+
+def test_subset_run_drops_the_partition_of_a_lease_that_is_no_longer_eligible(spark, book):
+    root = tempfile.mkdtemp(prefix="stale-")
+    full = job.publish(book, Params(), f"{root}/csv", f"{root}/parquet", show_preview=False)
+    before = full.rows.collect()
+    gone = before[0]["lease_id"]
+    later = dataclasses.replace(book, lease=book.lease.where(F.col("lease_id") != gone))
+    out = job.publish(later, Params(), f"{root}/csv", f"{root}/parquet", lease_ids=[gone], show_preview=False)
+    assert out.rows.count() == 0
+    left = {row["lease_id"] for row in job.read_published_parquet(spark, out).collect()}
+    assert left == {row["lease_id"] for row in before} - {gone}
+
+
+def test_an_empty_id_table_means_all_leases(spark, book):
+    root = tempfile.mkdtemp(prefix="all-")
+    none = spark.createDataFrame([], "lease_id long")
+    out = job.publish(book, Params(), f"{root}/csv", f"{root}/parquet", lease_ids=none, show_preview=False)
+    assert _same(out.rows, report.collateral_report(book))

@@ -19,10 +19,11 @@ def split_feed(src_dir: str, parts: int) -> tuple[str, list[str]]:
     """The payment table cut into ``parts`` files, in recording order, in a new folder."""
     table = pq.read_table(os.path.join(src_dir, "payments.parquet")).sort_by("recorded_at")
     feed = tempfile.mkdtemp(prefix="feed-")
+    os.mkdir(os.path.join(feed, "payments.parquet"))
     size = -(-table.num_rows // parts)
     names = []
     for k in range(parts):
-        name = os.path.join(feed, f"payments-{k:03d}.parquet")
+        name = os.path.join(feed, "payments.parquet", f"part-{k:03d}.parquet")
         pq.write_table(table.slice(k * size, size), name)
         names.append(name)
     return feed, names
@@ -116,3 +117,13 @@ def test_lease_cash_over_several_batches(spark, sf0001, feed):
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("amount"),
         F.max("payment_date").alias("last_payment_date"))
     assert _same(got, want)
+
+
+def test_stream_reads_a_file_or_a_folder_and_no_other_table(spark, sf0001):
+    feed, _ = split_feed(sf0001, 3)
+    pq.write_table(pq.read_table(os.path.join(sf0001, "payments.parquet")), os.path.join(feed, "payments_old.parquet"))
+    want = Counter(distinct_payments(read_table(spark, sf0001, "payments")).collect())
+    for folder in (feed, sf0001):
+        out = tempfile.mkdtemp(prefix="ingest-")
+        assert Counter(sp.ingest_payments(spark, folder, f"{out}/t", f"{out}/ck").select(
+            *read_table(spark, sf0001, "payments").columns).collect()) == want
