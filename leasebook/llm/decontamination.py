@@ -99,11 +99,12 @@ def common_in_order(item: list[int], words: list[int]) -> int:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosine: float = 0.35,
-                    overlap: float = 0.7) -> DataFrame:
+                    plain_cosine: float = 0.8, overlap: float = 0.7) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, cosine, overlap``.
 
     A leak has ``overlap`` of the item's words in the item's order within one passage and its
-    surroundings, found among passages whose latent cosine with the item reaches ``cosine``. If
+    surroundings, found among passages whose latent cosine with the item reaches ``cosine``, or
+    ``plain_cosine`` where directions keep their strength. If
     ``benchmark`` has a column ``answer``, the answer's words must be there too. One row per
     leaked item and distinct document id. Null or blank texts, on either side, leak nothing; a
     null ``doc_id`` is one document. Other columns are ignored.
@@ -132,7 +133,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
     if not counts:
         return spark.createDataFrame([], result)
     held = np.array([counts[i] for i in range(len(terms))])
-    weights = np.log((counts[-1] + 1) / (held + 1)) + 1e-3
+    weights = np.where(held > 0, np.log((counts[-1] + 1) / (held + 1)) + 1e-3, 0)  # no document has the others
 
     guess = np.random.default_rng(7).normal(size=(len(terms), size)).astype(np.float32)
 
@@ -160,17 +161,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
     # How far passages spread along each direction: image = C guess for their product C.
     spread = triangle @ np.linalg.pinv(basis.T @ guess)
     strength, turn = np.linalg.eigh((spread + spread.T) / 2)
-    latent = (basis @ turn / np.sqrt(np.maximum(strength, strength.max() * 1e-6 + 1e-12))).astype(np.float32)
+    # A floor keeps the faintest directions, mostly a single rare word's, from deciding alone.
+    scale = np.sqrt(np.maximum(strength, 0) + np.median(np.abs(strength)) / 4 + 1e-12).astype(np.float32)
+    latent = (basis @ turn / scale).astype(np.float32)
     queries = _cut(list(range(len(items))), [words[:PASSAGE] for _, words, _ in items], terms)
-    targets = _unit(queries.times(weights, latent))
+    targets = queries.times(weights, latent)
+    targets = _unit(targets).T, _unit(targets * scale).T
     lists = [(item_id, words.tolist(), answer) for item_id, words, answer in items]
-    shared = spark.sparkContext.broadcast((terms, weights, latent, targets, lists))
+    shared = spark.sparkContext.broadcast((terms, weights, latent, scale, targets, lists))
 
     def search(batches):
-        terms, weights, latent, targets, lists = shared.value
+        terms, weights, latent, scale, targets, lists = shared.value
         for some in _passages(batches, terms):
-            near = _unit(some.times(weights, latent)) @ targets.T
-            passage, item = np.nonzero(near >= cosine)
+            place = some.times(weights, latent)
+            near = _unit(place) @ targets[0]
+            # A text copied very often makes a strong direction, which only the plain space does not play down.
+            passage, item = np.nonzero((near >= cosine) | (_unit(place * scale) @ targets[1] >= plain_cosine))
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for doc, at, which in zip(np.searchsorted(some.first, passage, side="right") - 1, passage, item):
                 item_id, words, answer = lists[which]
