@@ -2,54 +2,108 @@
 
 Two sets that share at least ``percent`` of their union differ in a bounded number of shingles.
 Shingles are hashed into more segments than that bound, so similar documents agree on whole
-segments (the pigeonhole principle). Each segment's hash is a key; documents that share keys
-are compared exactly. ``SPARE`` segments beyond the bound mean that similar documents agree on
-at least ``SPARE + 1`` keys. That lets a document with few very common keys (a passage that
-many documents quote) do without them, and leaves out documents with too few shared keys.
+segments (the pigeonhole principle). Each segment's hash is a key; documents that share a key
+are compared exactly.
+
+A few spare segments beyond the bound make similar documents share more keys than one. So each
+document can do without its few most common keys, such as those of passages that many documents
+quote: the rarest key that two similar documents share is never among them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leasebook.llm.components import components
-from leasebook.llm.texts import id_and_text, map_rows, mix, word_hashes
+from leasebook.llm.texts import id_and_text, map_rows, mix, words_at
 from leasebook.session import stage
 
-SPARE = 3
-COMMON_KEY = 16
+SMALL = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: str, words: int) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles; a shorter text is one shingle."""
-    hashes = word_hashes(text.encode())
-    if not len(hashes):
-        return hashes
-    size = min(words, len(hashes))
-    runs = [hashes[i:len(hashes) - size + 1 + i] for i in range(size)]
-    return np.unique(reduce(lambda left, right: mix(left * _STEP + right), runs, np.full(1, size, np.uint64)))
+def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
+    """Of each text, the sorted hashes of its distinct shingles; a shorter text is one shingle."""
+    data = [text.encode() for text in texts]
+    hashes, starts, _ = words_at(b"\n".join(data))
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in data)])).tolist()
+    runs = _runs(hashes, words)
+    return [_distinct(runs[first:last - words + 1] if last - first >= words else _runs(hashes[first:last], last - first))
+            for first, last in zip(bounds, bounds[1:])]
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words."""
+    parts = [hashes[i:len(hashes) - size + 1 + i] for i in range(size)] if len(hashes) >= size else []
+    return reduce(lambda left, right: mix(left * _STEP + right), parts, np.full(1, size, np.uint64)) if parts else hashes[:0]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _sets(batches, words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and shingle sets, for texts of about a quarter of a megabyte at a time."""
+    for batch in batches:
+        ids, texts = (column.to_pylist() for column in batch.columns)
+        first, size = 0, 0
+        for at, text in enumerate(texts, 1):
+            size += len(text)
+            if size > 250_000 or at == len(texts):
+                yield ids[first:at], shingle_sets(texts[first:at], words)
+                first, size = at, 0
+
+
+def sketch(found: np.ndarray) -> bytes:
+    """How many shingles fall into each of 128 classes, or an eighth of their number; 255 at most."""
+    bits = max(7, (len(found) // 8).bit_length())
+    counts = np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(left: bytes, right: bytes, percent: int) -> bool:
+    """Whether two sketches allow similar sets: sets differ in at least as much as their class counts."""
+    left, right = sorted((np.frombuffer(one, np.uint8).astype(int) for one in (left, right)), key=len)
+    if max(left.max(), right.max()) == 255:
+        return True
+    right = right.reshape(len(left), -1).sum(1)
+    return abs(left - right).sum() * (100 + percent) <= (100 - percent) * (left.sum() + right.sum())
+
+
+def spare(size: int | Column) -> int | Column:
+    """How many keys more than one a document of so many shingles shares with any similar larger one."""
+    return 3 + (size - size % 250) / 250
 
 
 def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the segments a document is looked up by.
 
+    Segments of a small set would often be empty, and equal for that. Up to ``SMALL`` shingles,
+    the first ones by hash are keys themselves: enough that similar sets share as many.
+
     Sizes fall into bands; a document also has keys in the next band if a larger partner may be
     there. It needs one segment more than it may differ from its largest partner, and the spare.
     """
     size = len(found)
     if not size * (100 - percent) // percent:
         return np.zeros(0, np.uint64)  # only equal sets are similar
+    small = found[:size - -(-size * percent // 100) + 1 + int(spare(size))]
+    keys = [mix(small + _STEP)] if size * percent <= SMALL * 100 else []
+    if size <= SMALL:
+        return keys[0]
     width = -2 * math.log(percent / 100)
     band = int(math.log(size) / width)
-    needed = size * (100 - percent) // percent + 1 + SPARE
-    keys = []
+    needed = size * (100 - percent) // percent + 1 + int(spare(size))
     for own in range(band, int(math.log(size * 100 / percent) / width + 1e-9) + 1):
-        segments = int(math.exp((own + 1) * width) + 2) * (100 - percent) // percent + 1 + SPARE
+        largest = int(math.exp((own + 1) * width) + 2)
+        segments = largest * (100 - percent) // percent + 1 + int(spare(largest))
         place = ((mix(found + np.uint64(own)) >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         sums = np.zeros(segments, np.uint64)
         np.add.at(sums, place.astype(np.int64), found)
@@ -72,59 +126,68 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = id_and_text(docs)
 
-    def summary():
-        def each(doc_id, text):
-            found = shingles(text, words)
-            return [(doc_id, len(found), int(mix(found).sum().astype(np.int64)) if len(found) else None)]
-        return each
-
-    def keys():
-        def each(doc_id, text):
-            return [(doc_id, key) for key in segment_keys(shingles(text, words), percent).view(np.int64).tolist()]
-        return each
-
-    sizes = stage(map_rows(docs, summary, "doc_id long, n_shingles long, set_hash long"), "sizes")
+    def summary(batches):
+        for ids, sets in _sets(batches, words):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array([len(found) for found in sets], pa.int64()),
+                 pa.array([int(mix(found).sum().astype(np.int64)) if len(found) else None for found in sets], pa.int64()),
+                 pa.array([sketch(found) for found in sets], pa.binary())], ["doc_id", "n_shingles", "set_hash", "sketch"])
+
+    def keys(batches):
+        for ids, sets in _sets(batches, words):
+            found = [segment_keys(shingles, percent) for shingles in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.array(ids, np.int64), [len(own) for own in found])),
+                 pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
+
+    sizes = stage(docs.mapInArrow(summary, "doc_id long, n_shingles long, set_hash long, sketch binary"), "sizes")
     sets = sizes.filter("set_hash is not null and doc_id is not null")
     first = sets.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     equal = sets.join(first, ["set_hash", "n_shingles"]).filter("doc_id <> first") \
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     firsts = first.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("size"))
-
-    held = map_rows(docs.filter("doc_id is not null"), keys, "doc_id long, key long", rows_per_batch=200_000)
-    shared = held.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")) \
-        .filter("hub < last").select("key", "hub")
-    rows = stage(held.join(shared, "key").join(firsts, "doc_id"), "keys")
-    enough = rows.groupBy("doc_id").count().filter(F.col("count") > SPARE).select("doc_id")
-    texts = stage(docs.join(enough, "doc_id").dropDuplicates(["doc_id"]), "texts")
-    rows = rows.join(enough, "doc_id")
+    sketches = sizes.join(firsts, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("sketch").alias("sketch"))
+
+    held = docs.filter("doc_id is not null").mapInArrow(keys, "doc_id long, key long")
+    shared = held.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    own = Window.partitionBy("doc_id")
+    # Leave out as many of the most common keys as the smallest similar partner shares to spare.
+    rank = F.row_number().over(own.orderBy(F.desc("n"), "key"))
+    rows = stage(held.join(shared, "key").join(firsts, "doc_id")
+                 .withColumns({"rank": rank, "typical": F.count("*").over(own) / F.col("size")})
+                 .filter(F.col("rank") > spare(F.floor(F.col("size") * percent / 100))).drop("rank", "n"), "keys")
+    # The document with most keys in common with others is the likeliest original of its copies.
+    hubs = rows.groupBy("key").agg(F.min(F.struct(-F.col("typical"), "doc_id")).alias("hub")).select("key", "hub.doc_id") \
+        .withColumnRenamed("doc_id", "hub")
+    texts = stage(docs.join(rows.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose sets are similar."""
+        def close():
+            return lambda a, b, left, right: [(a, b)] if may_be_similar(left, right, percent) else []
+
         def compare():
             def each(a, b, left, right):
-                x, y = shingles(left, words), shingles(right, words)
+                x, y = shingle_sets([left, right], words)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 return [(a, b)] if 100 * both >= percent * (len(x) + len(y) - both) else []
             return each
 
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-        return map_rows(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"),
-                        compare, "a long, b long")
+        for table, column, test in ((sketches, "sketch", close), (texts, "text", compare)):
+            left = table.select(F.col("doc_id").alias("a"), F.col(column).alias("left"))
+            right = table.select(F.col("doc_id").alias("b"), F.col(column).alias("right"))
+            pairs = map_rows(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), test, "a long, b long")
+        return pairs
 
     sized = firsts.select(F.col("doc_id").alias("hub"), F.col("size").alias("hub_size"))
     near = (F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
-    stars = rows.filter("doc_id <> hub").groupBy("hub", "doc_id", "size").count().filter(F.col("count") > SPARE) \
+    stars = rows.join(hubs, "key").filter("doc_id <> hub").groupBy("hub", "doc_id", "size").count() \
         .join(sized, "hub").filter(near).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
     links = stage(similar(stars), "stars")
     groups = components(links)
 
     # What is left: documents that share a key but are not connected yet.
-    counts = rows.groupBy("key").agg(F.count("*").alias("n"))
-    marked = rows.select("key", "doc_id", "size").join(counts.filter("n > 1"), "key")
-    many = marked.groupBy("doc_id").agg(F.sum((F.col("n") > COMMON_KEY).cast("int")).alias("common"))
-    kept = marked.join(many, "doc_id").filter((F.col("n") <= COMMON_KEY) | (F.col("common") > SPARE)) \
-        .join(groups, F.col("doc_id") == F.col("node"), "left") \
+    kept = rows.join(groups, F.col("doc_id") == F.col("node"), "left") \
         .select("key", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
     mixed = kept.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .filter("low < high").select("key")
