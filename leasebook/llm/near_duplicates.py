@@ -121,8 +121,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing; a row with a null ``doc_id`` gets no component. One row per input row; repeated
     ids belong together. Other columns are ignored.
 
-    Equal sets are settled by a hash of the set. Large groups of near copies are joined through
-    one member first, so that later comparisons skip pairs already known to be connected.
+    Equal sets are settled by a hash of the set. Documents that share a key are first compared
+    with one of them, the hub. Most copies link there; the others are looked up by the changes
+    from the hub that they have in common.
     """
     docs = id_and_text(docs)
 
@@ -161,41 +162,94 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .withColumnRenamed("doc_id", "hub")
     texts = stage(docs.join(rows.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` whose sets are similar."""
+    def compared(pairs: DataFrame, least: int) -> DataFrame:
+        """The pairs ``a, b`` alike in at least ``least`` percent, whether they link, and ``b``'s changes from ``a``.
+
+        Changes are the shingles that only one of the two has; they are left out where only links are sought.
+        """
         def close():
-            return lambda a, b, left, right: [(a, b)] if may_be_similar(left, right, percent) else []
+            return lambda a, b, left, right: [(a, b)] if may_be_similar(left, right, least) else []
 
         def compare():
             def each(a, b, left, right):
                 x, y = shingle_sets([left, right], words)
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                return [(a, b)] if 100 * both >= percent * (len(x) + len(y) - both) else []
+                every = len(x) + len(y) - both
+                if 100 * both < least * every:
+                    return []
+                changes = np.setxor1d(x, y, assume_unique=True).view(np.int64).tolist() if least < percent else None
+                return [(a, b, 100 * both >= percent * every, changes)]
             return each
 
-        for table, column, test in ((sketches, "sketch", close), (texts, "text", compare)):
+        for table, column, test, schema in (
+                (sketches, "sketch", close, "a long, b long"),
+                (texts, "text", compare, "a long, b long, linked boolean, changes array<long>")):
             left = table.select(F.col("doc_id").alias("a"), F.col(column).alias("left"))
             right = table.select(F.col("doc_id").alias("b"), F.col(column).alias("right"))
-            pairs = map_rows(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), test, "a long, b long")
+            pairs = map_rows(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), test, schema)
         return pairs
 
+    # Three times the distance of a link; a document beyond twice cannot link to one that links to the hub.
+    around = max(0, 3 * percent - 200)
     sized = firsts.select(F.col("doc_id").alias("hub"), F.col("size").alias("hub_size"))
-    near = (F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
     stars = rows.join(hubs, "key").filter("doc_id <> hub").groupBy("hub", "doc_id", "size").count() \
-        .join(sized, "hub").filter(near).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = stage(similar(stars), "stars")
+        .join(sized, "hub").filter(_sizes_allow(around)).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    stars = stage(compared(stars, around), "stars")
+    links = stars.filter("linked").select("a", "b")
     groups = components(links)
 
-    # What is left: documents that share a key but are not connected yet.
-    kept = rows.join(groups, F.col("doc_id") == F.col("node"), "left") \
-        .select("key", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
-    mixed = kept.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .filter("low < high").select("key")
-    open_rows = stage(kept.join(mixed, "key"), "open")
-    other = open_rows.select("key", F.col("doc_id").alias("hub"), F.col("size").alias("hub_size"),
-                             F.col("root").alias("hub_root"))
-    pairs = open_rows.join(other, "key").filter("root < hub_root").filter(near) \
-        .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    groups = components(links.unionByName(similar(pairs)).unionByName(equal))
+    # What is left: documents that share a key, and so a hub, but are not connected yet.
+    rooted = firsts.join(groups, F.col("doc_id") == F.col("node"), "left") \
+        .select("doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
+    near_hub = stars.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "linked", "changes").join(rooted, "doc_id")
+    pairs = _pairs_by_changes(near_hub, percent).unionByName(_pairs_by_keys(rows.join(hubs, "key"), near_hub, rooted, percent))
+    found = compared(pairs.distinct(), percent).select("a", "b")
+    groups = components(links.unionByName(found).unionByName(equal))
     return sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+
+
+def _sizes_allow(percent: int) -> Column:
+    """Whether sets of these two sizes can be alike in so many percent."""
+    return F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
+
+
+def _pairs_by_changes(near_hub: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` near one hub that may link, though not both link to the hub.
+
+    Two sets differ in the changes from the hub that they do not share. If they link, and one
+    of them does not link to the hub, they share so many changes that one is among the rarest
+    of both. So thousands of different rewrites of one text do not all meet each other.
+    """
+    apart = (100 - percent) / (100 + percent)
+    open_hubs = near_hub.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("linked").alias("all")) \
+        .filter("low < high and not all").select("hub")
+    changed = stage(near_hub.join(open_hubs, "hub").select(
+        "hub", "doc_id", "size", "root", "linked", F.size("changes").alias("n"), F.explode("changes").alias("change")), "changes")
+    often = changed.groupBy("hub", "change").agg(F.count("*").alias("often")).filter("often > 1")
+    own = Window.partitionBy("hub", "doc_id")
+    # Changes that no other document has come first, without being kept.
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("often", "change"))
+    shared = stage(changed.join(often, ["hub", "change"]).withColumn("place", place).drop("often"), "shared-changes")
+    rare = shared.filter(F.col("place") <= F.col("n") - F.floor(F.col("n") * ((1 - apart) / 2) - 1e-6))
+    other = shared.filter("not linked").select(
+        "hub", "change", *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "size", "root", "n", "place")))
+    common = F.ceil((F.col("n") + F.col("other_n") - (F.col("size") + F.col("other_size")) * apart) / 2 - 1e-6)
+    return rare.join(other, ["hub", "change"]) \
+        .filter(F.col("root") != F.col("other_root")) \
+        .filter((F.col("place") <= F.col("n") - common + 1) & (F.col("other_place") <= F.col("other_n") - common + 1)) \
+        .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+
+
+def _pairs_by_keys(rows: DataFrame, near_hub: DataFrame, rooted: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that share a key, where one is far from the key's hub and the other does not link to it."""
+    loose = rows.filter("doc_id <> hub").select("key", "hub", "doc_id") \
+        .join(near_hub.select("hub", "doc_id", "linked"), ["hub", "doc_id"], "left").filter("linked is null or not linked") \
+        .join(rooted, "doc_id").select("key", "doc_id", "size", "root", F.col("linked").isNull().alias("far"))
+    mixed = loose.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("far").alias("any")) \
+        .filter("low < high and any").select("key")
+    loose = stage(loose.join(mixed, "key"), "open")
+    other = loose.select("key", F.col("doc_id").alias("hub"), F.col("size").alias("hub_size"),
+                         F.col("root").alias("hub_root"), F.col("far").alias("hub_far"))
+    return loose.filter("far").join(other, "key").filter("root <> hub_root and (doc_id < hub or not hub_far)") \
+        .filter(_sizes_allow(percent)).select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
