@@ -62,19 +62,18 @@ def _sets(batches, words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
 
 
 def sketch(found: np.ndarray) -> bytes:
-    """How many shingles fall into each of 128 classes, or an eighth of their number; 255 at most."""
-    bits = max(7, (len(found) // 8).bit_length())
-    counts = np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    """A set's size, then one bit for each of four to eight classes a shingle: whether it holds an odd number of them."""
+    classes = 1 << max(5, (4 * len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
+    return np.uint32(len(found)).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
 def may_be_similar(left: bytes, right: bytes, percent: int) -> bool:
-    """Whether two sketches allow similar sets: sets differ in at least as much as their class counts."""
-    left, right = sorted((np.frombuffer(one, np.uint8).astype(int) for one in (left, right)), key=len)
-    if max(left.max(), right.max()) == 255:
-        return True
-    right = right.reshape(len(left), -1).sum(1)
-    return abs(left - right).sum() * (100 + percent) <= (100 - percent) * (left.sum() + right.sum())
+    """Whether two sketches allow similar sets: sets differ in at least one shingle for each bit that differs."""
+    left, right = sorted((np.frombuffer(one, np.uint32) for one in (left, right)), key=len)
+    folded = np.bitwise_xor.reduce(right[1:].reshape(-1, len(left) - 1))
+    differing = int(np.bitwise_count(left[1:] ^ folded).sum())
+    return differing * (100 + percent) <= (100 - percent) * (int(left[0]) + int(right[0]))
 
 
 def spare(size: int | Column) -> int | Column:
