@@ -11,26 +11,22 @@ from pyspark.sql import DataFrame, functions as F
 
 from leasebook.llm.texts import map_rows, word_hashes
 
-WORD_BITS = 17
 ROUNDS = 3
 CONFIDENT = 0.97
-MIN_SHARE = 0.01
+MIN_ROWS = 3
+PRIOR = 5  # rows of the average kind that a column starts with
 
 
 def text_view(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Columns and values of what is written: which words occur, and the share of each byte."""
     data = text.encode()
-    words = np.unique(word_hashes(data) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    words = np.unique(word_hashes(data)).view(np.int64)
     shares = np.bincount(np.frombuffer(data, np.uint8), minlength=256) / max(len(data), 1)
     used = np.flatnonzero(shares)
-    return (np.concatenate([words, (1 << WORD_BITS) + used]),
+    return (np.concatenate([words, used]),
             np.concatenate([np.full(len(words), 0.3), 10 * shares[used]]))
 
 
-TEXT_SIZE = (1 << WORD_BITS) + 256
-PAGE_SIZE = 4096
-
-
 def page_view(text: str, lang: str | None, source: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Columns and values of the page around the words: language, source and layout."""
     lines = text.split("\n")
@@ -38,39 +34,48 @@ def page_view(text: str, lang: str | None, source: str | None) -> tuple[np.ndarr
              f"size {len(text).bit_length()}", f"lines {len(lines).bit_length()}",
              f"line size {(len(text) // len(lines)).bit_length()}",
              f"repeated lines {round(4 * (1 - len(set(lines)) / len(lines)))}"]
-    columns = {xxhash.xxh32_intdigest(mark) % PAGE_SIZE for mark in marks}
+    columns = {xxhash.xxh32_intdigest(mark) for mark in marks}
     return np.array(sorted(columns), np.int64), np.ones(len(columns))
 
 
 class Rows:
-    """Sparse feature rows."""
-
-    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], size: int):
-        self.size, self.n = size, len(rows)
-        lengths = np.array([len(columns) for columns, _ in rows], np.int64)
-        self.columns = np.concatenate([c for c, _ in rows]) if rows else np.zeros(0, np.int64)
-        self.values = np.concatenate([v for _, v in rows]) if rows else np.zeros(0)
-        self.row = np.repeat(np.arange(self.n), lengths)
-        # A column that few rows have teaches a model those rows, not the class.
-        common = np.bincount(self.columns, minlength=size) >= max(3, MIN_SHARE * self.n)
-        kept = common[self.columns]
-        self.columns, self.values, self.row = self.columns[kept], self.values[kept], self.row[kept]
+    """Sparse feature rows, over the columns that at least ``MIN_ROWS`` of them have."""
+
+    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]]):
+        self.n = len(rows)
+        row = np.repeat(np.arange(self.n), [len(columns) for columns, _ in rows])
+        names, column, times = np.unique(np.concatenate([c for c, _ in rows]), return_inverse=True, return_counts=True)
+        # A fixed count, not a share: what marks a class in a small language is rare among all rows.
+        common = times >= MIN_ROWS
+        kept = common[column]
+        self.names, self.row = names[common], row[kept]
+        self.columns = (np.cumsum(common) - 1)[column[kept]]
+        self.values = np.concatenate([v for _, v in rows])[kept]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.values * weights[self.columns], self.n)
 
-    def fit(self, labels: np.ndarray, importance: np.ndarray, steps: int = 150, ridge: float = 5e-5) -> np.ndarray:
-        """Weights of a logistic regression, the last one constant (Adam over all rows)."""
-        weights, first, second = (np.zeros(self.size + 1) for _ in range(3))
-        total = max(importance.sum(), 1e-9)
+    def fit(self, labels: np.ndarray, importance: np.ndarray, steps: int = 150, ridge: float = 1e-4) -> np.ndarray:
+        """Weights of a logistic regression, the last one constant (Adam over all rows).
+
+        The ridge term binds a column the less, the further its rows' labels are from the average.
+        """
+        size, total = len(self.names), max(importance.sum(), 1e-9)
+        share = np.clip(importance @ labels / total, 1e-3, 1 - 1e-3)
+        good, bad = (np.bincount(self.columns, (importance * of)[self.row], size) for of in (labels, 1 - labels))
+        odds = (good + PRIOR * share) / (bad + PRIOR * (1 - share)) * (1 - share) / share
+        lean = np.append(np.log(odds)**2, 1.0)
+        values = self.values * lean[self.columns]
+        weights, first, second = (np.zeros(size + 1) for _ in range(3))
         for step in range(1, steps + 1):
-            error = (_probability(self.times(weights) + weights[-1]) - labels) * importance / total
-            slope = np.append(np.bincount(self.columns, self.values * error[self.row], self.size), error.sum())
+            logit = np.bincount(self.row, values * weights[self.columns], self.n) + weights[-1]
+            error = (_probability(logit) - labels) * importance / total
+            slope = np.append(np.bincount(self.columns, values * error[self.row], size), error.sum())
             slope += ridge * weights
             first += 0.1 * (slope - first)
             second += 0.01 * (slope**2 - second)
             weights -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-        return weights
+        return weights * lean
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
@@ -79,18 +84,31 @@ def _probability(logit: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Classifier:
-    """A weight vector for each view, and how much each calibrated view counts."""
+    """Each view's columns and their weights, and how much each calibrated view counts."""
 
-    text: np.ndarray
-    page: np.ndarray
+    text: tuple[np.ndarray, np.ndarray]
+    page: tuple[np.ndarray, np.ndarray]
     blend: np.ndarray
 
     def score(self, text: str, lang: str | None, source: str | None) -> tuple[float, float, float]:
         """Probabilities that a document is fit for training: by text, by page, and by both."""
-        logits = [float(values @ weights[columns] + weights[-1]) for (columns, values), weights in
-                  ((text_view(text), self.text), (page_view(text, lang, source), self.page))]
-        both = self.blend @ np.array([*np.clip(logits, -30, 30), 1.0])
-        return tuple(float(p) for p in _probability(np.array([*logits, both])))
+        logits = [_logit(*text_view(text), *self.text), _logit(*page_view(text, lang, source), *self.page)]
+        both = _blended(np.array([logits])) @ self.blend
+        return tuple(float(p) for p in _probability(np.array([*logits, both[0]])))
+
+
+def _blended(logits: np.ndarray) -> np.ndarray:
+    """What the blend weighs: each view, the lower of them (one is enough to reject), and a constant."""
+    logits = np.clip(logits, -30, 30)
+    return np.column_stack([logits, logits.min(1), np.ones(len(logits))])
+
+
+def _logit(columns: np.ndarray, values: np.ndarray, names: np.ndarray, weights: np.ndarray) -> float:
+    """A row's sum of weights; columns without a name have none."""
+    if not len(names):
+        return float(weights[-1])
+    at = np.minimum(np.searchsorted(names, columns), len(names) - 1)
+    return float(values @ np.where(names[at] == columns, weights[at], 0) + weights[-1])
 
 
 def co_train(rows: list[tuple[str, str | None, str | None, int | None]]) -> Classifier:
@@ -99,14 +117,15 @@ def co_train(rows: list[tuple[str, str | None, str | None, int | None]]) -> Clas
     In each round either view labels the pool rows it is sure of, for the other view to learn
     from. A fifth of the labelled rows is kept from both views and calibrates their blend.
     """
-    views = (Rows([text_view(text) for text, *_ in rows], TEXT_SIZE),
-             Rows([page_view(text, lang, source) for text, lang, source, _ in rows], PAGE_SIZE))
     known = np.array([label is not None for *_, label in rows], bool)
     labels = np.array([label or 0 for *_, label in rows], float)
     held = known & (np.arange(len(rows)) % 5 == 0)
     train = known & ~held
     if not held.any():
-        return Classifier(np.zeros(TEXT_SIZE + 1), np.zeros(PAGE_SIZE + 1), np.zeros(3))
+        nothing = np.zeros(0, np.int64), np.zeros(1)
+        return Classifier(nothing, nothing, np.zeros(4))
+    views = (Rows([text_view(text) for text, *_ in rows]),
+             Rows([page_view(text, lang, source) for text, lang, source, _ in rows]))
     lessons = [(labels, train.astype(float)) for _ in views]
     for _ in range(ROUNDS):
         weights = [view.fit(*lesson) for view, lesson in zip(views, lessons)]
@@ -117,14 +136,14 @@ def co_train(rows: list[tuple[str, str | None, str | None, int | None]]) -> Clas
             pick = ~known & ((sure > CONFIDENT) | (sure < 1 - CONFIDENT))
             taught.append((np.where(known, labels, sure > 0.5), train + 0.3 * pick))
         lessons = taught[::-1]
-    table = np.column_stack([*np.clip(logits, -30, 30), np.ones(len(rows))])[held]
+    table = _blended(np.column_stack(logits))[held]
     scale = np.abs(table).mean(0) + 1e-9
-    blend = np.zeros(3)
+    blend = np.zeros(4)
     for _ in range(25):  # Newton steps
         guess = _probability(table / scale @ blend)
-        bend = (table / scale).T * (guess * (1 - guess)) @ (table / scale) + 0.01 * np.eye(3)
+        bend = (table / scale).T * (guess * (1 - guess)) @ (table / scale) + 0.01 * np.eye(4)
         blend -= np.linalg.solve(bend, (table / scale).T @ (guess - labels[held]) + 0.01 * blend)
-    return Classifier(*weights, blend / scale)
+    return Classifier(*((view.names, w) for view, w in zip(views, weights)), blend / scale)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000, max_pool: int = 4_000,
