@@ -45,8 +45,8 @@ def phrases(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return grams[place].view(np.int64), hashes(first, last + length).view(np.int64), first, last
 
 
-def _repeated(rows: list[tuple], length: int) -> list[tuple[int, int, int]]:
-    """``doc_id, first, last`` of the string starts in open phrases that occur twice among ``rows``."""
+def _repeated(rows: list[tuple], length: int) -> list[tuple[int, int, int, int]]:
+    """``doc_id, version, first, last`` of the string starts in open phrases that occur twice among ``rows``."""
     text = np.frombuffer(b"".join(row[-1] for row in rows), np.uint8)
     sizes = np.array([len(row[-1]) for row in rows])
     strings = sizes - length + 1
@@ -58,7 +58,7 @@ def _repeated(rows: list[tuple], length: int) -> list[tuple[int, int, int]]:
     is_open = np.array([row[1] for row in rows], bool)
     hit = np.flatnonzero((times[which] > 1) & is_open[owner])
     new = np.flatnonzero((np.diff(hit, prepend=-2) > 1) | (np.diff(owner[hit], prepend=-1) != 0))
-    return [(rows[owner[a]][2], rows[owner[a]][3] + int(inside[a]), rows[owner[b]][3] + int(inside[b]))
+    return [(*rows[owner[a]][2:4], rows[owner[a]][4] + int(inside[a]), rows[owner[b]][4] + int(inside[b]))
             for a, b in zip(hit[new], hit[np.append(new[1:], len(hit)) - 1])] if len(hit) else []
 
 
@@ -68,43 +68,47 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: sizes in UTF-8 bytes, maximal removed
     runs, and the remaining bytes. Strings are judged on the input; they may overlap, and never
     cross documents. One row per input row. A null or short text loses nothing. Rows that repeat
-    a ``doc_id`` with its text are copies of each other; a null ``doc_id`` is an id like any
-    other. Other columns are ignored.
+    a ``doc_id`` with its text are copies of each other; rows that share a ``doc_id``, or have
+    none, but differ in text are documents of their own. Other columns are ignored.
 
     Groups of more than ``LARGE_GROUP`` phrases around one anchor are not compared in one task:
     their strings are counted by hash across the cluster.
     """
-    docs = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63)))
+    docs = id_and_text(docs).select(F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"),
+                                    F.xxhash64("text").alias("version"), "text")
+    row = ["doc_id", "version"]
 
     def parse():
-        def each(doc_id, text):
+        def each(doc_id, version, text):
             gram, phrase, first, last = (column.tolist() for column in phrases(text.encode(), length))
-            return zip(gram, phrase, [doc_id] * len(gram), first, last)
+            return zip(gram, phrase, [doc_id] * len(gram), [version] * len(gram), first, last)
         return each
 
-    parsed = map_rows(docs, parse, "gram long, phrase long, doc_id long, first int, last int", rows_per_batch=100_000)
+    parsed = map_rows(docs, parse, "gram long, phrase long, doc_id long, version long, first int, last int",
+                      rows_per_batch=100_000)
     dictionary = stage(parsed.groupBy("gram", "phrase").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("at")), "dictionary")
+        F.count("*").alias("n"), F.min(F.struct(*row, "first", "last")).alias("at")), "dictionary")
     twice = parsed.join(dictionary.filter("n > 1").select("gram", "phrase"), ["gram", "phrase"]) \
-        .select("doc_id", "first", "last")
+        .select(*row, "first", "last")
 
     shared = dictionary.groupBy("gram").agg(F.count("*").alias("m")).filter("m > 1")
     wanted = dictionary.join(shared, "gram").select(
-        "at.doc_id", F.struct("gram", F.expr("n = 1").alias("open"), F.expr(f"m > {LARGE_GROUP}").alias("large"),
+        "at.doc_id", "at.version", F.struct("gram", F.expr("n = 1").alias("open"), F.expr(f"m > {LARGE_GROUP}").alias("large"),
                               "at.first", "at.last").alias("phrase")) \
-        .groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
+        .groupBy(row).agg(F.collect_list("phrase").alias("phrases"))
 
     def cut():
-        def each(doc_id, text, wanted):
+        def each(doc_id, version, text, wanted):
             text = text.encode()
             for phrase in wanted:
-                yield (phrase["gram"], phrase["open"], doc_id, phrase["first"], phrase["large"],
+                yield (phrase["gram"], phrase["open"], doc_id, version, phrase["first"], phrase["large"],
                        text[phrase["first"]:phrase["last"] + length])
         return each
 
-    edges = stage(map_rows(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id"), cut,
-                           "gram long, open boolean, doc_id long, first int, large boolean, text binary"), "edges")
-    ranges = "doc_id long, first int, last int"
+    edges = stage(map_rows(docs.dropDuplicates(row).join(wanted, row), cut,
+                           "gram long, open boolean, doc_id long, version long, first int, large boolean, text binary"),
+                  "edges")
+    ranges = "doc_id long, version long, first int, last int"
 
     def compare(batches):
         held: list[tuple] = []
@@ -117,27 +121,27 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         if held:
             yield from _ranges(_repeated(held, length))
 
-    columns = ["gram", "open", "doc_id", "first", "text"]
+    columns = ["gram", "open", *row, "first", "text"]
     small = edges.filter("not large").select(columns).repartition("gram").sortWithinPartitions("gram") \
         .mapInArrow(compare, ranges)
 
     def strings():
-        def each(is_open, doc_id, first, text):
+        def each(is_open, doc_id, version, first, text):
             starts = np.arange(len(text) - length + 1)
             hashes = range_hashes(byte_values(np.frombuffer(text, np.uint8)))(starts, starts + length)
-            return [(value, is_open, doc_id, first + at) for at, value in enumerate(hashes.view(np.int64).tolist())]
+            return [(value, is_open, doc_id, version, first + at) for at, value in enumerate(hashes.view(np.int64).tolist())]
         return each
 
-    exploded = map_rows(edges.filter("large").select("open", "doc_id", "first", "text"), strings,
-                        "string long, open boolean, doc_id long, first int", rows_per_batch=100_000)
+    exploded = map_rows(edges.filter("large").select("open", *row, "first", "text"), strings,
+                        "string long, open boolean, doc_id long, version long, first int", rows_per_batch=100_000)
     often = exploded.groupBy("string").count().filter("count > 1").select("string")
-    large = exploded.filter("open").join(often, "string").select("doc_id", "first", F.col("first").alias("last"))
+    large = exploded.filter("open").join(often, "string").select(*row, "first", F.col("first").alias("last"))
 
-    removed = twice.unionByName(small).unionByName(large).groupBy("doc_id").agg(
+    removed = twice.unionByName(small).unionByName(large).groupBy(row).agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     def remove():
-        def each(doc_id, text, firsts, lasts):
+        def each(doc_id, version, text, firsts, lasts):
             data = np.frombuffer(text.encode(), np.uint8)
             edge = np.zeros(len(data) + 1, np.int64)
             if firsts:
@@ -148,12 +152,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                      int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), data[~gone].tobytes())]
         return each
 
-    return map_rows(docs.join(removed, "doc_id", "left"), remove,
+    return map_rows(docs.join(removed, row, "left"), remove,
                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", rows_per_batch=2_000)
 
 
-def _ranges(rows: list[tuple[int, int, int]]):
+def _ranges(rows: list[tuple[int, int, int, int]]):
     if rows:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32()))],
-            ["doc_id", "first", "last"])
+            [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+            ["doc_id", "version", "first", "last"])
