@@ -102,8 +102,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
                     plain_cosine: float = 0.8, overlap: float = 0.7) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, cosine, overlap``.
 
-    A leak has ``overlap`` of the item's words in the item's order within one passage and its
-    surroundings, found among passages whose latent cosine with the item reaches ``cosine``, or
+    A leak has ``overlap`` of the item's words in the item's order around one place. Places are
+    those where a passage's latent cosine with any passage of the item reaches ``cosine``, or
     ``plain_cosine`` where directions keep their strength. If
     ``benchmark`` has a column ``answer``, the answer's words must be there too. One row per
     leaked item and distinct document id. Null or blank texts, on either side, leak nothing; a
@@ -164,28 +164,36 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
     # A floor keeps the faintest directions, mostly a single rare word's, from deciding alone.
     scale = np.sqrt(np.maximum(strength, 0) + np.median(np.abs(strength)) / 4 + 1e-12).astype(np.float32)
     latent = (basis @ turn / scale).astype(np.float32)
-    queries = _cut(list(range(len(items))), [words[:PASSAGE] for _, words, _ in items], terms)
+    queries = _cut(list(range(len(items))), [words for _, words, _ in items], terms)
+    owner = np.repeat(np.arange(len(items)), np.diff(queries.first))
+    offset = (np.arange(len(owner)) - queries.first[owner]) * STEP
     targets = queries.times(weights, latent)
     targets = _unit(targets).T, _unit(targets * scale).T
     lists = [(item_id, words.tolist(), answer) for item_id, words, answer in items]
-    shared = spark.sparkContext.broadcast((terms, weights, latent, scale, targets, lists))
+    shared = spark.sparkContext.broadcast((terms, weights, latent, scale, targets, owner, offset, lists))
 
     def search(batches):
-        terms, weights, latent, scale, targets, lists = shared.value
+        terms, weights, latent, scale, targets, owner, offset, lists = shared.value
         for some in _passages(batches, terms):
             place = some.times(weights, latent)
             near = _unit(place) @ targets[0]
             # A text copied very often makes a strong direction, which only the plain space does not play down.
-            passage, item = np.nonzero((near >= cosine) | (_unit(place * scale) @ targets[1] >= plain_cosine))
+            passage, target = np.nonzero((near >= cosine) | (_unit(place * scale) @ targets[1] >= plain_cosine))
+            # Where the item would start if it stood in the text as a whole; many hits agree on it.
+            doc = np.searchsorted(some.first, passage, side="right") - 1
+            start = (passage - some.first[doc]) * STEP - offset[target]
+            places: dict[tuple[int, int, int], float] = {}
+            for *place, cosine_there in zip(doc.tolist(), owner[target].tolist(), start.tolist(), near[passage, target].tolist()):
+                places[tuple(place)] = max(places.get(tuple(place), -1.0), cosine_there)
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for doc, at, which in zip(np.searchsorted(some.first, passage, side="right") - 1, passage, item):
+            for (doc, which, begin), cosine_there in places.items():
                 item_id, words, answer = lists[which]
-                begin = (at - some.first[doc]) * STEP
-                margin = max(STEP // 2, len(words) - PASSAGE)
-                around = some.words[doc][max(0, begin - margin):begin + PASSAGE + margin].tolist()
+                margin = STEP // 2 if len(words) <= PASSAGE else len(words)
+                end = begin + max(PASSAGE, len(words)) + margin
+                around = some.words[doc][max(0, begin - margin):max(0, end)].tolist()
                 share = common_in_order(words, around) / len(words)
                 if share >= overlap and answer <= set(around):
-                    found[doc, which] = max(found.get((doc, which), (0.0, 0.0)), (share, float(near[at, which])))
+                    found[doc, which] = max(found.get((doc, which), (0.0, 0.0)), (share, cosine_there))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([some.ids[doc] for doc, _ in found], pa.int64()),
