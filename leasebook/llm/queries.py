@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leasebook.llm import (decontamination, fingerprints, language_model, lines, near_duplicates, packing, quality,
-                           repeats, secrets, token_counts)
+from leasebook.llm import (decontamination, exact_copies, fingerprints, language_model, lines, near_duplicates,
+                           packing, quality, repeats, secrets, token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +17,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_documents(spark, folder))
 
 
+def exact_copies_by_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text, and which of them, the latest, stays."""
+    return exact_copies.exact_copies(_documents(spark, folder), keep=F.max)
+
+
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once lines shared by three or more documents are dropped."""
     return lines.drop_repeated_lines(_documents(spark, folder)).select(
