@@ -83,7 +83,7 @@ def closing_window(lease: DataFrame, floor: date, as_of: date) -> DataFrame:
 
 
 def select_leases(report: DataFrame, ids: Iterable[int] | DataFrame | None) -> DataFrame:
-    """Narrow to the given lease ids; None or an empty list keeps all.
+    """Narrow to the given lease ids; None, an empty list or an empty table keeps all.
 
     A DataFrame of ids is applied as a left semi join, so a long list never
     travels through the driver.
@@ -91,6 +91,8 @@ def select_leases(report: DataFrame, ids: Iterable[int] | DataFrame | None) -> D
     if ids is None:
         return report
     if isinstance(ids, DataFrame):
+        if ids.isEmpty():
+            return report
         return report.join(ids.select("lease_id").distinct(), "lease_id", "left_semi")
     ids = list(ids)
     if not ids:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasebook.config import Params
+from leasebook.config import COMPAT, Params
 from leasebook.functions import allocation as al
 from leasebook.model import TOTAL, Book
 from leasebook.operators import aggregates as agg
@@ -16,21 +16,25 @@ from leasebook.plans import ledger as lg
 BALANCE_KEYS = ("lease_id", "currency", "closing_fx")
 
 
-def outstanding_from_ledger(ledger: DataFrame, params: Params = Params()) -> DataFrame:
-    """Allocate each ledger row's cash and total the dues per lease.
+def dues(book: Book, params: Params = Params(), cash: DataFrame | None = None) -> DataFrame:
+    """Each ledger row with what is still due on it, without its lease's columns."""
+    rows = lg.ledger_without_lease(book, params, cash)
+    return corrected_dues_frame(rows) if params.corrected else agg.dues_frame(rows)
 
-    Each due is summed and rounded to whole units; ``outstanding`` adds the
-    unrounded sums and rounds once, so parts need not add up to it.
-    """
-    if params.corrected:
-        return dues_by_lease_corrected(ledger)
-    return agg.dues_by_lease(agg.dues_frame(ledger), BALANCE_KEYS)
+
+def of_known_leases(totals: DataFrame, lease: DataFrame) -> DataFrame:
+    """Totals per lease id, after the currency and closing rate of the leases that exist."""
+    return lease.select(*BALANCE_KEYS).join(totals, "lease_id")
 
 
 def outstanding_balance(book: Book, params: Params = Params(),
                         cash: DataFrame | None = None) -> DataFrame:
-    """Principal, VAT and residual still due per lease at the cut-off, and their total."""
-    return outstanding_from_ledger(lg.instalment_ledger(book, params, cash), params)
+    """Principal, VAT and residual still due per lease at the cut-off, and their total.
+
+    Each due is summed and rounded to whole units; ``outstanding`` adds the
+    unrounded sums and rounds once, so parts need not add up to it.
+    """
+    return of_known_leases(agg.dues_by_lease(dues(book, params, cash), ["lease_id"]), book.lease)
 
 
 def corrected_dues_frame(ledger: DataFrame) -> DataFrame:
@@ -46,15 +50,11 @@ def corrected_dues_frame(ledger: DataFrame) -> DataFrame:
     )
 
 
-def dues_by_lease_corrected(ledger: DataFrame) -> DataFrame:
-    return agg.dues_by_lease(corrected_dues_frame(ledger), BALANCE_KEYS)
-
-
 def interest_arrears(book: Book, params: Params = Params()) -> DataFrame:
     """Interest still owed per lease by the historical allocation rule, rounded to units."""
-    dues = agg.dues_frame(lg.instalment_ledger(book, params.with_(policy="compat")))
-    return dues.groupBy(*BALANCE_KEYS).agg(
+    totals = dues(book, params.with_(policy=COMPAT)).groupBy("lease_id").agg(
         F.round(F.sum("interest_due"), 0).cast(TOTAL).alias("interest_due"))
+    return of_known_leases(totals, book.lease)
 
 
 def contractual_principal(book: Book, params: Params = Params()) -> DataFrame:

@@ -16,7 +16,7 @@ from leasebook.functions.allocation import scheduled_before_vat
 from leasebook.model import TOTAL, Book
 from leasebook.operators import filters as flt
 from leasebook.operators.prefix import running_sum
-from leasebook.plans.ledger import instalment_ledger_corrected
+from leasebook.plans.ledger import instalment_ledger_corrected, ledger_without_lease
 from leasebook.plans.quality import distinct_payments
 
 
@@ -26,7 +26,20 @@ def _zero() -> Column:
 
 def settled_ledger(book: Book, params: Params = Params()) -> DataFrame:
     """The corrected ledger with ``scheduled`` (S) and ``net_paid`` (N)."""
-    ledger = instalment_ledger_corrected(book, params.with_(policy=CORRECTED))
+    return with_settlement(instalment_ledger_corrected(book, params.with_(policy=CORRECTED)))
+
+
+def settled_rows(book: Book, params: Params = Params()) -> DataFrame:
+    """:func:`settled_ledger` before its leases are joined, for totals per lease."""
+    return with_settlement(ledger_without_lease(book, params.with_(policy=CORRECTED)))
+
+
+def _of_known_leases(totals: DataFrame, book: Book) -> DataFrame:
+    return totals.join(book.lease.select("lease_id"), "lease_id", "left_semi")
+
+
+def with_settlement(ledger: DataFrame) -> DataFrame:
+    """Add what each row was scheduled to bring before VAT, and the net cash it got."""
     s = scheduled_before_vat(F.col("interest"), F.col("principal"), F.col("terminal_value"),
                              F.col("is_residual"))
     n = F.coalesce(F.col("paid_gross"), _zero()) - F.coalesce(F.col("paid_vat"), _zero())
@@ -47,31 +60,32 @@ def _pos(c: Column) -> Column:
     return F.when(c > 0, c).otherwise(_zero())
 
 
+# Days past due, both ends included.
 AGEING_BUCKETS = [("d1_30", 1, 30), ("d31_60", 31, 60), ("d61_90", 61, 90),
                   ("d91_180", 91, 180), ("d181_plus", 181, None)]
 
 
 def arrears_ageing(book: Book, params: Params = Params()) -> DataFrame:
     """Unpaid scheduled amounts of past-due instalments, by days past due, per lease."""
-    rows = settled_ledger(book, params).where(F.col("due_date") < F.lit(params.as_of))
+    rows = settled_rows(book, params).where(F.col("due_date") < F.lit(params.as_of))
     unpaid = _pos(F.col("scheduled") - _pos(F.col("net_paid")))
     days = F.datediff(F.lit(params.as_of), F.col("due_date"))
     aggs = []
     for name, lo, hi in AGEING_BUCKETS:
         cond = days >= lo if hi is None else days.between(lo, hi)
         aggs.append(F.coalesce(F.sum(F.when(cond, unpaid)), _zero()).cast(TOTAL).alias(name))
-    per_lease = rows.groupBy("lease_id").agg(*aggs)
+    per_lease = _of_known_leases(rows.groupBy("lease_id").agg(*aggs), book)
     total = sum((F.col(n) for n, _, _ in AGEING_BUCKETS), _zero()).cast(TOTAL)
     return per_lease.select("*", total.alias("total")).where(F.col("total") > 0)
 
 
 def delinquency_days(book: Book, params: Params = Params()) -> DataFrame:
     """Days past due per lease, from its oldest instalment not fully paid."""
-    open_rows = settled_ledger(book, params).where(
+    open_rows = settled_rows(book, params).where(
         (F.col("due_date") < F.lit(params.as_of)) & (F.col("net_paid") < F.col("scheduled")))
-    return open_rows.groupBy("lease_id").agg(
+    return _of_known_leases(open_rows.groupBy("lease_id").agg(
         F.min("due_date").alias("oldest_due"),
-        F.count(F.lit(1)).cast("bigint").alias("open_instalments")).select(
+        F.count(F.lit(1)).cast("bigint").alias("open_instalments")), book).select(
         "lease_id", "oldest_due",
         F.datediff(F.lit(params.as_of), F.col("oldest_due")).cast("int").alias("days_past_due"),
         "open_instalments")
@@ -98,12 +112,11 @@ def collection_rate_by_vintage(book: Book, params: Params = Params()) -> DataFra
 
 def vat_reconciliation(book: Book, params: Params = Params()) -> DataFrame:
     """Per lease: VAT scheduled on live instalments against VAT received by the cut-off."""
-    rows = settled_ledger(book, params)
-    out = rows.groupBy("lease_id").agg(
+    out = settled_rows(book, params).groupBy("lease_id").agg(
         F.sum(F.coalesce("scheduled_vat", _zero())).cast(TOTAL).alias("scheduled_vat"),
         F.sum(F.coalesce("paid_vat", _zero())).cast(TOTAL).alias("paid_vat"),
         F.count(F.when(F.col("scheduled_vat").isNull(), 1)).cast("bigint").alias("missing_vat_rows"))
-    return out.select("lease_id", "scheduled_vat", "paid_vat",
+    return _of_known_leases(out, book).select("lease_id", "scheduled_vat", "paid_vat",
                       (F.col("scheduled_vat") - F.col("paid_vat")).cast(TOTAL).alias("gap"),
                       "missing_vat_rows")
 

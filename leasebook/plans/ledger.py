@@ -9,7 +9,9 @@ invoices first: many instalments have no invoice, and joined on ``invoice_id``
 they would all meet in one task. Only after grouping to the ledger grain are the lease's
 attributes joined, on ``lease_id``: the lease table has one row per id, so
 this join is either broadcast (when Spark measures it small) or sort-merged
-with AQE splitting an oversized lease partition.
+with AQE splitting an oversized lease partition. Totals per lease start from
+:func:`ledger_without_lease` instead and join the leases last, so a lease's rows
+are summed where they are and never meet in one task.
 """
 
 from __future__ import annotations
@@ -65,6 +67,13 @@ def with_lease_attrs(grouped: DataFrame, lease: DataFrame) -> DataFrame:
     return grouped.join(lease.select(*LEASE_ATTRS), "lease_id")
 
 
+def ledger_without_lease(book: Book, params: Params = Params(), cash: DataFrame | None = None) -> DataFrame:
+    """The ledger without its lease columns, and with the rows of unknown leases."""
+    if params.corrected:
+        return _corrected_rows(book, params, cash)
+    return agg.ledger_grain(ledger_rows(matched_instalments(book, params, cash)))
+
+
 def instalment_ledger(book: Book, params: Params = Params(),
                       cash: DataFrame | None = None) -> DataFrame:
     """Scheduled amounts beside the cash received up to the cut-off.
@@ -77,8 +86,7 @@ def instalment_ledger(book: Book, params: Params = Params(),
     """
     if params.corrected:
         return instalment_ledger_corrected(book, params, cash)
-    grouped = agg.ledger_grain(ledger_rows(matched_instalments(book, params, cash)))
-    return with_lease_attrs(grouped, book.lease).select(
+    return with_lease_attrs(ledger_without_lease(book, params, cash), book.lease).select(
         *agg.LEDGER_KEYS, "paid_gross", "paid_vat")
 
 
@@ -110,12 +118,29 @@ def instalment_ledger_corrected(book: Book, params: Params = Params(),
     VAT once. Otherwise it is credited the amounts of all its valid invoices'
     payments, repeated rows each time.
     """
+    return with_lease_attrs(_corrected_rows(book, params, cash), book.lease).select(
+        "cashflow_id", *agg.LEDGER_KEYS, "paid_gross", "paid_vat")
+
+
+def _corrected_rows(book: Book, params: Params, cash: DataFrame | None) -> DataFrame:
+    return credit_cash(live_with_vat(book).join(
+        invoice_cash_by_instalment(book, params, cash), ["cashflow_id", "lease_id"], "left"))
+
+
+def live_with_vat(book: Book) -> DataFrame:
+    """One row per live instalment, with the VAT kept for it."""
     live = flt.live_cashflows(book.cashflow).select(*SCHEDULE_COLS)
-    rows = live.join(vat_by_instalment(book.vat), ["cashflow_id", "lease_id"], "left") \
-        .join(invoice_cash_by_instalment(book, params, cash), ["cashflow_id", "lease_id"], "left")
+    return live.join(vat_by_instalment(book.vat), ["cashflow_id", "lease_id"], "left")
+
+
+def credit_cash(rows: DataFrame, *carry: str) -> DataFrame:
+    """The corrected ledger's columns from instalments beside their invoices' cash.
+
+    ``carry`` names further columns to keep.
+    """
     t = al.scheduled_vat(F.col("is_residual"), F.col("vat_kept"))
     paid_once = (F.col("invoice_is_initial") == 1) & (F.col("pay_rows") > 0)
-    ledger = rows.select(
+    return rows.select(
         "cashflow_id", "lease_id", "period", "interest", "principal", "instalment",
         t.alias("scheduled_vat"),
         al.terminal_value(F.col("residual_value"), F.col("buyout")).alias("terminal_value"),
@@ -123,7 +148,5 @@ def instalment_ledger_corrected(book: Book, params: Params = Params(),
         F.when(paid_once, F.col("instalment") + t)
          .otherwise(F.coalesce(F.col("amount_sum"), F.lit(0))).cast(TOTAL).alias("paid_gross"),
         F.when(paid_once, t)
-         .otherwise(F.coalesce(F.col("vat_sum"), F.lit(0))).cast(TOTAL).alias("paid_vat"),
+         .otherwise(F.coalesce(F.col("vat_sum"), F.lit(0))).cast(TOTAL).alias("paid_vat"), *carry,
     )
-    return with_lease_attrs(ledger, book.lease).select(
-        "cashflow_id", *agg.LEDGER_KEYS, "paid_gross", "paid_vat")

@@ -42,8 +42,12 @@ def metrics_for(book: Book, params: Params) -> DataFrame:
     return flt.current_metrics(book.metrics)
 
 
-def report_columns(joined: DataFrame, params: Params = Params()) -> DataFrame:
-    """Project, name and order the 22 report columns."""
+def report_columns(joined: DataFrame, params: Params = Params(), by: str | None = None) -> DataFrame:
+    """Project, name and order the 22 report columns.
+
+    For reports of several cut-offs at once, ``by`` names the column that holds each row's: it is
+    the valuation date and comes first in the result.
+    """
     spot = params.spot_fx
     local, report = params.local_currency, params.report_currency
     fx = F.col("closing_fx")
@@ -65,9 +69,9 @@ def report_columns(joined: DataFrame, params: Params = Params()) -> DataFrame:
         draw = money.draw_usd(F.col("draw"), cur, fx, local)
         currency = F.upper(cur)
         shown_fx = money.reported_fx(cur, fx, report)
-    valuation = params.valuation
+    valuation = F.col(by) if by else params.valuation
     return joined.select(
-        "lease_id", "funder",
+        *([by] if by else []), "lease_id", "funder",
         F.upper("lease_name").alias("lease_name"),
         "product", "status",
         draw.alias("draw_usd"),

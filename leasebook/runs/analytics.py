@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from leasebook.config import Params
 from leasebook.plans import collections as cl
+from leasebook.plans import delinquency as dq
 from leasebook.plans import extract as ex
 from leasebook.plans import history as hs
+from leasebook.plans import matching
 from leasebook.plans import metrics as mt
 from leasebook.plans import portfolio as pf
 from leasebook.plans import quality as qa
 from leasebook.plans import report as rp
+from leasebook.plans import restatement
 from leasebook.plans import yields as yl
 from leasebook.runs.core import POINT_IN_TIME
+from leasebook.runs.streams import month_ends
 from leasebook.session import scratch_path
-from leasebook.sources import versions
+from leasebook.sources import fixtures, versions
 from leasebook.sources.tables import load_book, read_table
 
 P = Params()
+PUBLISHED_MONTHS = month_ends(date(2018, 1, 31), date(2024, 6, 30))
 
 
 def _book(spark, book_dir):
@@ -179,9 +184,21 @@ def report_change_between_cutoffs(spark: SparkSession, book_dir: str) -> DataFra
 
 def borrowing_base_history(spark: SparkSession, book_dir: str) -> DataFrame:
     """The borrowing base at every month-end from January 2018 to June 2024."""
-    from leasebook.runs.streams import month_ends
-    cutoffs = month_ends(date(2018, 1, 31), date(2024, 6, 30))
-    return hs.borrowing_base_history(_book(spark, book_dir), cutoffs, P)
+    return hs.borrowing_base_history(_book(spark, book_dir), PUBLISHED_MONTHS, P)
+
+
+def restate_published_months(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Month-ends from January 2018 to June 2024 that late payments changed, published again as CSV."""
+    return restatement.restate_published_months(
+        _book(spark, book_dir), PUBLISHED_MONTHS, scratch_path(spark, "restated-months"), P)
+
+
+def masked_fixture_export(spark: SparkSession, book_dir: str, secret: str = "trial run") -> DataFrame:
+    """The whole book as text fixtures with masked customer names.
+
+    Files that leave the company need a ``secret`` of their own.
+    """
+    return fixtures.export_fixtures(_book(spark, book_dir), scratch_path(spark, "fixtures"), secret)
 
 
 # Cash and credit
@@ -198,6 +215,15 @@ def delinquency_days(spark: SparkSession, book_dir: str) -> DataFrame:
     return cl.delinquency_days(_book(spark, book_dir), P)
 
 
+def delinquency_roll_rates(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Moves between days-past-due buckets, from January 2018 to November 2023."""
+    return dq.delinquency_roll_rates(_book(spark, book_dir), month_ends(date(2017, 12, 31), P.as_of), P)
+
+
+def unmatched_cash_proposals(spark: SparkSession, book_dir: str) -> DataFrame:
+    return matching.unmatched_cash_proposals(_book(spark, book_dir), P)
+
+
 def overpaid_instalments(spark: SparkSession, book_dir: str) -> DataFrame:
     return cl.overpaid_instalments(_book(spark, book_dir), P)
 

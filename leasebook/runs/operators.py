@@ -99,10 +99,15 @@ def join_invoices(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def join_payments(spark: SparkSession, book_dir: str) -> DataFrame:
-    """Live instalments, their valid invoices and every valid payment up to the cut-off."""
+    """Live instalments, their valid invoices and every valid payment up to the cut-off.
+
+    Payments meet the invoices first, else all instalments without an invoice would meet in one task.
+    """
     book = load_book(spark, book_dir, manifest_only=True)
-    invoiced = jn.join_invoices(_live_schedule(book), flt.valid_invoices(book.invoice))
-    return jn.join_payments(invoiced, flt.payments_as_of(book.payment, P.as_of))
+    payments = flt.payments_as_of(book.payment, P.as_of).withColumnRenamed("status_id", "payment_status_id")
+    paid = jn.join_payments(flt.valid_invoices(book.invoice), payments)
+    return jn.join_invoices(_live_schedule(book), paid, [c for c in payments.columns if c != "invoice_id"]) \
+        .withColumnRenamed("payment_status_id", "status_id")
 
 
 def join_vat_by_cashflow(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -149,13 +154,13 @@ def paid_vat(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def due_components(spark: SparkSession, book_dir: str) -> DataFrame:
-    dues = agg.dues_frame(ledger.instalment_ledger(load_book(spark, book_dir), P))
-    return agg.due_components(dues)
+    book = load_book(spark, book_dir)
+    return balances.of_known_leases(agg.due_components(balances.dues(book, P), ["lease_id"]), book.lease)
 
 
 def due_total(spark: SparkSession, book_dir: str) -> DataFrame:
-    dues = agg.dues_frame(ledger.instalment_ledger(load_book(spark, book_dir), P))
-    return agg.due_total(dues)
+    book = load_book(spark, book_dir)
+    return balances.of_known_leases(agg.due_total(balances.dues(book, P), ["lease_id"]), book.lease)
 
 
 def contractual_totals(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -210,8 +215,8 @@ def _report_inputs(spark, book_dir) -> DataFrame:
 
 
 def draw_usd(spark: SparkSession, book_dir: str) -> DataFrame:
-    j = _report_inputs(spark, book_dir)
-    return j.select("lease_id", "currency", "closing_fx", "draw",
+    leases = report.eligible_leases(load_book(spark, book_dir).lease, P)
+    return leases.select("lease_id", "currency", "closing_fx", "draw",
                     money.draw_usd(F.col("draw"), F.col("currency"), F.col("closing_fx"))
                     .alias("draw_usd"))
 

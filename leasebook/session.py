@@ -65,7 +65,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df, name: str):
+def stage(df, name: str, *partition_by: str):
     """Write ``df`` once as Parquet under :func:`shared_dir` and read it back.
 
     This cuts the lineage: later actions read the stored rows instead of
@@ -73,5 +73,6 @@ def stage(df, name: str):
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.select(df.columns) if partition_by else stored

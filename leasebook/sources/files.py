@@ -78,6 +78,17 @@ def sink_partitioned_parquet(report: DataFrame, root: str,
     return root
 
 
+def empty_partition(report: DataFrame, root: str, **partition: object) -> str:
+    """Overwrite one partition of a partitioned data set with no rows; others stay as they are.
+
+    ``partition`` gives the value of each partition column, outermost first.
+    """
+    path = "/".join([root.rstrip("/"), *(f"{name}={value}" for name, value in partition.items())])
+    none = report.sparkSession.createDataFrame([], report.drop(*partition).schema)
+    none.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(path)
+    return path
+
+
 def read_partitioned_parquet(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned data set back with its declared types, columns in schema order."""
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
