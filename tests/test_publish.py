@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasebook.config import Params
+from leasebook.operators import filters
 from leasebook.plans import job, report
 from leasebook.sources import files
 from leasebook.sources.tables import load_book
@@ -85,3 +86,27 @@ def test_an_empty_id_table_means_all_leases(spark, book):
     none = spark.createDataFrame([], "lease_id long")
     out = job.publish(book, Params(), f"{root}/csv", f"{root}/parquet", lease_ids=none, show_preview=False)
     assert _same(out.rows, report.collateral_report(book))
+
+
+def _stored(root):
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{root}/parquet/*/*/part-*")}
+
+
+def test_subset_run_leaves_files_of_other_leases_alone(spark, book):
+    """One listed lease is gone, another has a new closing date; both leave a stale partition."""
+    root = tempfile.mkdtemp(prefix="untouched-")
+    full = job.publish(book, Params(), f"{root}/csv", f"{root}/parquet", show_preview=False)
+    gone, moved = [row["lease_id"] for row in full.rows.select("lease_id").distinct().orderBy("lease_id").take(2)]
+    before = _stored(root)
+    closing = F.when(F.col("lease_id") == moved, F.lit("2022-02-02").cast("date")).otherwise(F.col("closing_date"))
+    later = book.replace(lease=book.lease.where(F.col("lease_id") != gone).withColumn("closing_date", closing))
+    out = job.publish(later, Params(), f"{root}/csv", f"{root}/parquet", lease_ids=[gone, moved], show_preview=False)
+    others = {path: time for path, time in before.items() if not {f"lease_id={gone}", f"lease_id={moved}"} & set(path.split("/"))}
+    assert others.items() <= _stored(root).items() and len(others) < len(before)
+    assert _same(job.read_published_parquet(spark, out), report.collateral_report(later))
+
+
+def test_an_empty_id_table_keeps_all_rows(spark):
+    rows = spark.range(3).withColumnRenamed("id", "lease_id")
+    assert filters.select_leases(rows, rows.where("lease_id > 5")).count() == 3
+    assert filters.select_leases(rows, rows.where("lease_id = 1")).count() == 1
