@@ -8,16 +8,17 @@ benchmark item is high enough are then compared with it word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from leasebook.llm.texts import id_and_text, word_hashes
+from leasebook.llm.texts import word_hashes
 
 PASSAGE, STEP = 64, 32
 CHUNK = 4_000
@@ -27,7 +28,7 @@ CHUNK = 4_000
 class Passages:
     """Some documents' passages: sparse counts of benchmark words, and where they come from."""
 
-    ids: list
+    place: int  # of the first document among all
     words: list[np.ndarray]
     first: np.ndarray  # of each document's passages
     row: np.ndarray
@@ -49,26 +50,28 @@ class Passages:
         return (value / np.maximum(norm, 1e-9)[self.row]).astype(np.float32)
 
 
-def _passages(batches, terms: np.ndarray) -> Iterator[Passages]:
-    """All rows' passages, a few thousand at a time."""
-    ids, words, total = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-            ids.append(doc_id)
-            words.append(word_hashes(text.encode()))
-            total += _number(len(words[-1]))
-            if total >= CHUNK:
-                yield _cut(ids, words, terms)
-                ids, words, total = [], [], 0
-    if ids:
-        yield _cut(ids, words, terms)
+def _passages(texts: Iterable[str], terms: np.ndarray) -> Iterator[Passages]:
+    """All texts' passages, a few thousand at a time."""
+    words, total, first = [], 0, 0
+    for text in texts:
+        words.append(word_hashes(text.encode()))
+        total += _number(len(words[-1]))
+        if total >= CHUNK:
+            yield _cut(first, words, terms)
+            words, total, first = [], 0, first + len(words)
+    if words:
+        yield _cut(first, words, terms)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (text for batch in batches for text in batch.column(0).to_pylist())
 
 
 def _number(n_words: int) -> int:
     return max(1, -(-(n_words - PASSAGE) // STEP) + 1)
 
 
-def _cut(ids: list, words: list[np.ndarray], terms: np.ndarray) -> Passages:
+def _cut(place_of_first: int, words: list[np.ndarray], terms: np.ndarray) -> Passages:
     numbers = np.array([_number(len(w)) for w in words])
     first = np.concatenate([[0], np.cumsum(numbers)])
     lengths = np.array([len(w) for w in words])
@@ -82,7 +85,7 @@ def _cut(ids: list, words: list[np.ndarray], terms: np.ndarray) -> Passages:
         inside = (place >= back) & (place - back < numbers[doc])
         keys.append(((first[doc] + place - back) * len(terms) + column[known])[inside])
     keys, count = np.unique(np.concatenate(keys), return_counts=True)
-    return Passages(ids, words, first, keys // len(terms), keys % len(terms), count)
+    return Passages(place_of_first, words, first, keys // len(terms), keys % len(terms), count)
 
 
 def common_in_order(item: list[int], words: list[int]) -> int:
@@ -98,40 +101,58 @@ def common_in_order(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosine: float = 0.35,
-                    plain_cosine: float = 0.8, overlap: float = 0.7) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, cosine, overlap``.
 
+    One row per leaked item and distinct document id; a null ``doc_id`` is one document. Other
+    columns are ignored. See :func:`leaks` for what a leak is and for the settings.
+    """
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(leaks(docs, benchmark, **settings)))
+    return found.groupBy("doc_id", "col.item_id").agg(
+        F.max("col.cosine").alias("cosine"), F.max("col.overlap").alias("overlap"))
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, whatever their ids."""
+    found = docs.select(F.struct(*docs.columns).alias("document"), leaks(docs, benchmark, **settings).alias("leaks"))
+    return found.filter("leaks is null").select("document.*")
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosine: float = 0.35, plain_cosine: float = 0.8,
+          overlap: float = 0.7, sample: int = 20_000) -> Column:
+    """The benchmark items that each row of ``docs`` holds: an array of ``item_id, cosine, overlap``, or null.
+
     A leak has ``overlap`` of the item's words in the item's order around one place. Places are
     those where a passage's latent cosine with any passage of the item reaches ``cosine``, or
-    ``plain_cosine`` where directions keep their strength. If
-    ``benchmark`` has a column ``answer``, the answer's words must be there too. One row per
-    leaked item and distinct document id. Null or blank texts, on either side, leak nothing; a
-    null ``doc_id`` is one document. Other columns are ignored.
+    ``plain_cosine`` where directions keep their strength. If ``benchmark`` has a column
+    ``answer``, the answer's words must be there too. Null or blank texts, on either side, leak
+    nothing, and texts may be of any length.
 
-    The benchmark is the stated query set and goes to every task; every document is searched.
+    Words are weighted by their passages in all documents. The latent directions come from
+    ``sample`` documents, those with the smallest hashes of their ids, and all items. The
+    benchmark is the stated query set and goes to every task; every document is searched.
     """
-    docs, spark = id_and_text(docs), docs.sparkSession
+    spark, texts = docs.sparkSession, docs.select(F.coalesce("text", F.lit("")).alias("text"))
     fields = ["item_id", "text"] + ["answer"] * ("answer" in benchmark.columns)
     items = [(row[0], word_hashes(row[1].encode()), set(word_hashes((row[2] or "").encode()).tolist())
               if len(row) > 2 else set()) for row in benchmark.select(*fields).dropna(subset=["text"]).collect()]
     items = [item for item in items if len(item[1])]
-    result = "doc_id long, item_id long, cosine double, overlap double"
+    result = "array<struct<item_id long, cosine double, overlap double>>"
     if not items:
-        return spark.createDataFrame([], result)
+        return F.lit(None).cast(result)
     terms = np.unique(np.concatenate([words for _, words, _ in items]))
     size = min(rank + 8, len(terms))
 
     def count(batches):
         held, total = np.zeros(len(terms), np.int64), 0
-        for some in _passages(batches, terms):
+        for some in _passages(_texts(batches), terms):
             held += np.bincount(some.column, minlength=len(terms))
             total += int(some.first[-1])
         yield pa.RecordBatch.from_pydict({"term": np.arange(-1, len(terms)), "n": np.append(total, held)})
 
-    counts = dict(docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
+    counts = dict(texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
     if not counts:
-        return spark.createDataFrame([], result)
+        return F.lit(None).cast(result)
     held = np.array([counts[i] for i in range(len(terms))])
     weights = np.where(held > 0, np.log((counts[-1] + 1) / (held + 1)) + 1e-3, 0)  # no document has the others
 
@@ -139,7 +160,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
 
     def project(batches):
         total = np.zeros((len(terms), size))
-        for some in _passages(batches, terms):
+        for some in _passages(_texts(batches), terms):
             if not len(some.row):
                 continue
             near = some.times(weights, guess)
@@ -152,7 +173,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part, pa.int64()), pa.array(list(total[part]), pa.list_(pa.float64()))], ["term", "sums"])
 
-    summed = docs.mapInArrow(project, "term long, sums array<double>").groupBy("term").agg(
+    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    fitted = docs.join(F.broadcast(ids), "doc_id").select(F.coalesce("text", F.lit("")).alias("text")) \
+        .unionByName(benchmark.select("text").dropna())
+    summed = fitted.mapInArrow(project, "term long, sums array<double>").groupBy("term").agg(
         vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
     image = np.zeros((len(terms), size))
     for row in summed.toLocalIterator():
@@ -164,7 +188,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
     # A floor keeps the faintest directions, mostly a single rare word's, from deciding alone.
     scale = np.sqrt(np.maximum(strength, 0) + np.median(np.abs(strength)) / 4 + 1e-12).astype(np.float32)
     latent = (basis @ turn / scale).astype(np.float32)
-    queries = _cut(list(range(len(items))), [words for _, words, _ in items], terms)
+    queries = _cut(0, [words for _, words, _ in items], terms)
     owner = np.repeat(np.arange(len(items)), np.diff(queries.first))
     offset = (np.arange(len(owner)) - queries.first[owner]) * STEP
     targets = queries.times(weights, latent)
@@ -172,38 +196,43 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosin
     lists = [(item_id, words.tolist(), answer) for item_id, words, answer in items]
     shared = spark.sparkContext.broadcast((terms, weights, latent, scale, targets, owner, offset, lists))
 
-    def search(batches):
+    def search(some: Passages) -> dict[int, list[tuple[int, float, float]]]:
+        """By a document's place among all: the items found in it."""
         terms, weights, latent, scale, targets, owner, offset, lists = shared.value
-        for some in _passages(batches, terms):
-            place = some.times(weights, latent)
-            near = _unit(place) @ targets[0]
-            # A text copied very often makes a strong direction, which only the plain space does not play down.
-            passage, target = np.nonzero((near >= cosine) | (_unit(place * scale) @ targets[1] >= plain_cosine))
-            # Where the item would start if it stood in the text as a whole; many hits agree on it.
-            doc = np.searchsorted(some.first, passage, side="right") - 1
-            start = (passage - some.first[doc]) * STEP - offset[target]
-            places: dict[tuple[int, int, int], float] = {}
-            for *place, cosine_there in zip(doc.tolist(), owner[target].tolist(), start.tolist(), near[passage, target].tolist()):
-                places[tuple(place)] = max(places.get(tuple(place), -1.0), cosine_there)
-            found: dict[tuple[int, int], tuple[float, float]] = {}
-            for (doc, which, begin), cosine_there in places.items():
-                item_id, words, answer = lists[which]
-                margin = STEP // 2 if len(words) <= PASSAGE else len(words)
-                end = begin + max(PASSAGE, len(words)) + margin
-                around = some.words[doc][max(0, begin - margin):max(0, end)].tolist()
-                share = common_in_order(words, around) / len(words)
-                if share >= overlap and answer <= set(around):
-                    found[doc, which] = max(found.get((doc, which), (0.0, 0.0)), (share, cosine_there))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([some.ids[doc] for doc, _ in found], pa.int64()),
-                     pa.array([lists[which][0] for _, which in found], pa.int64()),
-                     pa.array([near for _, near in found.values()], pa.float64()),
-                     pa.array([share for share, _ in found.values()], pa.float64())],
-                    ["doc_id", "item_id", "cosine", "overlap"])
-
-    return docs.mapInArrow(search, result).groupBy("doc_id", "item_id").agg(
-        F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))
+        place = some.times(weights, latent)
+        near = _unit(place) @ targets[0]
+        # A text copied very often makes a strong direction, which only the plain space does not play down.
+        passage, target = np.nonzero((near >= cosine) | (_unit(place * scale) @ targets[1] >= plain_cosine))
+        # Where the item would start if it stood in the text as a whole; many hits agree on it.
+        doc = np.searchsorted(some.first, passage, side="right") - 1
+        start = (passage - some.first[doc]) * STEP - offset[target]
+        places: dict[tuple[int, int, int], float] = {}
+        for *at, cosine_there in zip(doc.tolist(), owner[target].tolist(), start.tolist(), near[passage, target].tolist()):
+            places[tuple(at)] = max(places.get(tuple(at), -1.0), cosine_there)
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        for (doc, which, begin), cosine_there in places.items():
+            item_id, words, answer = lists[which]
+            margin = STEP // 2 if len(words) <= PASSAGE else len(words)
+            end = begin + max(PASSAGE, len(words)) + margin
+            around = some.words[doc][max(0, begin - margin):max(0, end)].tolist()
+            share = common_in_order(words, around) / len(words)
+            if share >= overlap and answer <= set(around):
+                best[doc, which] = max(best.get((doc, which), (0.0, 0.0)), (share, cosine_there))
+        found: dict[int, list[tuple[int, float, float]]] = {}
+        for (doc, which), (share, cosine_there) in best.items():
+            found.setdefault(some.place + doc, []).append((lists[which][0], cosine_there, share))
+        return found
+
+    @F.pandas_udf(result)
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            found = {}
+            for some in _passages(batch, shared.value[0]):
+                found |= search(some)
+            yield pd.Series([[{"item_id": item, "cosine": near, "overlap": share} for item, near, share in found[k]]
+                             if k in found else None for k in range(len(batch))], dtype=object)
+
+    return find(F.coalesce("text", F.lit("")))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -88,7 +88,8 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     the first ones by hash are keys themselves: enough that similar sets share as many.
 
     Sizes fall into bands; a document also has keys in the next band if a larger partner may be
-    there. It needs one segment more than it may differ from its largest partner, and the spare.
+    there. It needs one full segment more than it may differ from its largest partner, and the spare:
+    the first ones, so of two similar documents one has all its keys where the other looks, too.
     """
     size = len(found)
     if not size * (100 - percent) // percent:
@@ -102,12 +103,13 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     needed = size * (100 - percent) // percent + 1 + int(spare(size))
     for own in range(band, int(math.log(size * 100 / percent) / width + 1e-9) + 1):
         largest = int(math.exp((own + 1) * width) + 2)
-        segments = largest * (100 - percent) // percent + 1 + int(spare(largest))
+        # Empty segments say nothing, so there are more segments than anyone needs, and only full ones count.
+        segments = (largest * (100 - percent) // percent + 1 + int(spare(largest))) * 5 // 4 + 8
         place = ((mix(found + np.uint64(own)) >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         sums = np.zeros(segments, np.uint64)
         np.add.at(sums, place.astype(np.int64), found)
-        at = np.arange(needed, dtype=np.uint64) + np.uint64(own << 32)
-        keys.append(mix(sums[:needed] + mix(at * _STEP)))
+        full = np.flatnonzero(np.bincount(place.astype(np.int64), minlength=segments))[:needed]
+        keys.append(mix(sums[full] + mix((full.astype(np.uint64) + np.uint64(own << 32)) * _STEP)))
     return np.concatenate(keys)
 
 
@@ -117,15 +119,50 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents are linked when their common shingles are at least ``percent`` percent of their
     union; ``component_id`` is the smallest ``doc_id`` reachable by links. Shingles are runs of
     ``words`` words, A-Z in lower case. A null or blank text has none and is linked with
-    nothing; a row with a null ``doc_id`` gets no component. One row per input row; repeated
-    ids belong together. Other columns are ignored.
+    nothing. One row per input row. Rows are told apart by id and text, so all texts of a repeated
+    or missing id are compared; a group without any id has a null ``component_id``. Texts may be of
+    any length, other columns are ignored, and an empty table gives no rows.
+    """
+    rows = _members(docs, words, percent)
+    least = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "component").select("doc_id", "n_shingles", "component_id")
+
+
+def keep_first(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of :func:`near_duplicates`: that with the smallest ``doc_id``.
+
+    A row without an id stays if its whole group has none. Texts without shingles are only
+    dropped where id and text repeat.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    first = _members(docs, words, percent).groupBy("component").agg(F.min(order).alias("first")).select("first.row")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select(_row(F.col("doc_id").cast("long"), text), F.struct(*docs.columns).alias("document"))
+    return whole.join(first, "row").dropDuplicates(["row"]).select("document.*")
+
+
+def _row(doc_id: Column, text: Column) -> Column:
+    """What tells a row from all others but its own copies."""
+    return F.xxhash64(doc_id, text).alias("row")
+
+
+def _members(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``row, doc_id, n_shingles, component`` of each input row; a component is the smallest ``row`` in it."""
+    docs = id_and_text(docs)
+    row = _row(F.col("doc_id"), F.col("text"))
+    groups = _groups(docs.select(row.alias("doc_id"), "text"), words, percent) \
+        .groupBy(F.col("doc_id").alias("row")).agg(
+            F.min("n_shingles").alias("n_shingles"), F.min("component_id").alias("component"))
+    return docs.select(row, "doc_id").join(groups, "row")
+
+
+def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``doc_id, text``, whose ids are never null.
 
     Equal sets are settled by a hash of the set. Documents that share a key are first compared
     with one of them, the hub. Most copies link there; the others are looked up by the changes
     from the hub that they have in common.
     """
-    docs = id_and_text(docs)
-
     def summary(batches):
         for ids, sets in _sets(batches, words):
             yield pa.RecordBatch.from_arrays(
@@ -141,14 +178,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                  pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
 
     sizes = stage(docs.mapInArrow(summary, "doc_id long, n_shingles long, set_hash long, sketch binary"), "sizes")
-    sets = sizes.filter("set_hash is not null and doc_id is not null")
+    sets = sizes.filter("set_hash is not null")
     first = sets.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     equal = sets.join(first, ["set_hash", "n_shingles"]).filter("doc_id <> first") \
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     firsts = first.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("size"))
     sketches = sizes.join(firsts, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("sketch").alias("sketch"))
 
-    held = docs.filter("doc_id is not null").mapInArrow(keys, "doc_id long, key long")
+    held = docs.mapInArrow(keys, "doc_id long, key long")
     shared = held.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     own = Window.partitionBy("doc_id")
     # Leave out as many of the most common keys as the smallest similar partner shares to spare.

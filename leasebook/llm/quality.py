@@ -7,13 +7,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from leasebook.llm.texts import map_rows, word_hashes
+from leasebook.session import stage
 
 ROUNDS = 3
 CONFIDENT = 0.97
 MIN_ROWS = 3
+THRESHOLD = 0.4
+NOTHING = np.zeros(0, np.int64), np.zeros(1)  # of a view without columns
 PRIOR = 5  # rows of the average kind that a column starts with
 
 
@@ -41,16 +44,20 @@ def page_view(text: str, lang: str | None, source: str | None) -> tuple[np.ndarr
 class Rows:
     """Sparse feature rows, over the columns that at least ``MIN_ROWS`` of them have."""
 
-    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]]):
-        self.n = len(rows)
-        row = np.repeat(np.arange(self.n), [len(columns) for columns, _ in rows])
-        names, column, times = np.unique(np.concatenate([c for c, _ in rows]), return_inverse=True, return_counts=True)
+    def __init__(self, n: int, row: np.ndarray, column: np.ndarray, value: np.ndarray):
+        names, column, times = np.unique(column, return_inverse=True, return_counts=True)
         # A fixed count, not a share: what marks a class in a small language is rare among all rows.
         common = times >= MIN_ROWS
         kept = common[column]
-        self.names, self.row = names[common], row[kept]
+        self.n, self.names, self.row = n, names[common], row[kept]
         self.columns = (np.cumsum(common) - 1)[column[kept]]
-        self.values = np.concatenate([v for _, v in rows])[kept]
+        self.values = value[kept]
+
+    @classmethod
+    def of(cls, rows: list[tuple[np.ndarray, np.ndarray]]) -> Rows:
+        """From each row's columns and values."""
+        return cls(len(rows), np.repeat(np.arange(len(rows)), [len(columns) for columns, _ in rows]),
+                   np.concatenate([c for c, _ in rows]), np.concatenate([v for _, v in rows]))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.values * weights[self.columns], self.n)
@@ -111,21 +118,19 @@ def _logit(columns: np.ndarray, values: np.ndarray, names: np.ndarray, weights:
     return float(values @ np.where(names[at] == columns, weights[at], 0) + weights[-1])
 
 
-def co_train(rows: list[tuple[str, str | None, str | None, int | None]]) -> Classifier:
-    """Fit on rows of ``text, lang, source, label``; rows without a label are the shared pool.
+def co_train(text: Rows, page: Rows, labels: np.ndarray) -> Classifier:
+    """Fit on both views of some rows; a label is 0, 1 or not a number for rows of the shared pool.
 
     In each round either view labels the pool rows it is sure of, for the other view to learn
     from. A fifth of the labelled rows is kept from both views and calibrates their blend.
     """
-    known = np.array([label is not None for *_, label in rows], bool)
-    labels = np.array([label or 0 for *_, label in rows], float)
-    held = known & (np.arange(len(rows)) % 5 == 0)
+    known = ~np.isnan(labels)
+    labels = np.where(known, labels, 0.0)
+    held = known & (np.arange(len(labels)) % 5 == 0)
     train = known & ~held
     if not held.any():
-        nothing = np.zeros(0, np.int64), np.zeros(1)
-        return Classifier(nothing, nothing, np.zeros(4))
-    views = (Rows([text_view(text) for text, *_ in rows]),
-             Rows([page_view(text, lang, source) for text, lang, source, _ in rows]))
+        return Classifier(NOTHING, NOTHING, np.zeros(4))
+    views = text, page
     lessons = [(labels, train.astype(float)) for _ in views]
     for _ in range(ROUNDS):
         weights = [view.fit(*lesson) for view, lesson in zip(views, lessons)]
@@ -146,40 +151,79 @@ def co_train(rows: list[tuple[str, str | None, str | None, int | None]]) -> Clas
     return Classifier(*((view.names, w) for view, w in zip(views, weights)), blend / scale)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000, max_pool: int = 4_000,
-                  threshold: float = 0.4) -> DataFrame:
-    """Score every document: ``doc_id, text_score, page_score, score, keep``.
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000, max_pool: int = 4_000) -> Classifier:
+    """Fit the classifier on at most ``max_labelled`` labelled documents and ``max_pool`` others.
 
-    A document is fit for training if its label says good quality and not toxic. The model is
-    fitted on at most ``max_labelled`` labelled documents and ``max_pool`` others, those with
-    the smallest hashes of their ids; every document is scored on its whole text. Missing
-    ``lang`` or ``source`` count as values of their own, null texts as empty, null labels as no
-    label. Without any label all scores are 0.5 and every document is kept. Repeated rows are
-    scored alike; columns other than ``doc_id, text, lang, source`` are ignored.
+    They are those with the smallest hashes of their ids. Their features are worked out where the
+    texts are; only numbers of features that ``MIN_ROWS`` of them share come to the driver.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                      *(F.col(c).cast("string").alias(c) if c in docs.columns else F.lit(None).cast("string").alias(c)
-                        for c in ("lang", "source")))
     known = labels.filter("doc_id is not null and quality is not null").groupBy(
         F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min(F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1).otherwise(0)).alias("label"))
     order = F.xxhash64("doc_id")
     # Choose by id alone, then fetch only the chosen texts.
-    marked = own.select("doc_id").join(known, "doc_id", "left")
+    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(known, "doc_id", "left")
     chosen = marked.filter("label is not null").orderBy(order, "doc_id").limit(max_labelled).unionByName(
         marked.filter("label is null").orderBy(order, "doc_id").limit(max_pool)).dropDuplicates(["doc_id"])
-    rows = own.join(F.broadcast(chosen), "doc_id").orderBy(order, "text") \
-        .select("text", "lang", "source", "label").toPandas()
-    model = co_train([(r.text, r.lang, r.source, None if pd.isna(r.label) else int(r.label))
-                      for r in rows.itertuples()])
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_seen(docs))
+    rows = stage(own.join(F.broadcast(chosen), "doc_id").withColumn("row", F.xxhash64("doc_id", "text"))
+                 .dropDuplicates(["row"]).select("row", "label", "text", "lang", "source"), "labelled")
+    labelled = rows.select("row", F.col("label").cast("double")).toArrow().sort_by("row")
+    if labelled["label"].null_count == len(labelled):
+        return Classifier(NOTHING, NOTHING, np.zeros(4))
+
+    def features():
+        def each(row, text, lang, source):
+            views = text_view(text), page_view(text, lang, source)
+            return [(row, view, column, value) for view, (columns, values) in enumerate(views)
+                    for column, value in zip(columns.tolist(), values.tolist())]
+        return each
+
+    found = map_rows(rows.select("row", "text", "lang", "source"), features, "row long, view int, column long, value float")
+    shared = found.groupBy("view", "column").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_ROWS).drop("n")
+    found = found.join(shared, ["view", "column"])
+    names, views = labelled["row"].to_numpy(), []
+    for view in range(2):
+        table = found.filter(F.col("view") == view).select("row", "column", "value").toArrow()
+        views.append(Rows(len(names), np.searchsorted(names, table["row"].to_numpy()),
+                          table["column"].to_numpy(), table["value"].to_numpy()))
+    return co_train(*views, labelled["label"].to_numpy())
+
+
+def _seen(docs: DataFrame) -> list[Column]:
+    """What the classifier looks at; a missing column is one of nulls."""
+    return [F.coalesce("text", F.lit("")).alias("text"),
+            *(F.col(c).cast("string").alias(c) if c in docs.columns else F.lit(None).cast("string").alias(c)
+              for c in ("lang", "source"))]
+
+
+def scores(model: Classifier, docs: DataFrame) -> Column:
+    """``text_score, page_score, score`` of each row of ``docs``, as one struct."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def make():
-        fitted = shared.value
+    @F.pandas_udf("text_score double, page_score double, score double")
+    def score(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.DataFrame:
+        rows = [shared.value.score(*row) for row in zip(text, lang, source)]
+        return pd.DataFrame(rows, columns=["text_score", "page_score", "score"])
+
+    return score(*_seen(docs))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every document: ``doc_id, text_score, page_score, score, keep``.
+
+    A document is fit for training if its label says good quality and not toxic. The model is
+    fitted on a bounded number of documents (see :func:`train`); every document is scored on its
+    whole text. Missing ``lang`` or ``source`` count as values of their own, null texts as empty,
+    null labels as no label. Without any label all scores are 0.5 and every document is kept.
+    Repeated rows are scored alike; columns other than ``doc_id, text, lang, source`` are ignored,
+    and an empty table gives no rows.
+    """
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), scores(train(docs, labels), docs).alias("found"))
+    return found.select("doc_id", "found.*", (F.col("found.score") >= threshold).alias("keep"))
 
-        def each(doc_id, text, lang, source):
-            by_text, by_page, both = fitted.score(text, lang, source)
-            return [(doc_id, by_text, by_page, both, both >= threshold)]
-        return each
 
-    return map_rows(own, make, "doc_id long, text_score double, page_score double, score double, keep boolean")
+def keep_fit(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` keeps, whatever their ids."""
+    scored = docs.select(F.struct(*docs.columns).alias("document"), scores(train(docs, labels), docs).alias("found"))
+    return scored.filter(F.col("found.score") >= threshold).select("document.*")
