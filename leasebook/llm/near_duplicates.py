@@ -104,7 +104,8 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     for own in range(band, int(math.log(size * 100 / percent) / width + 1e-9) + 1):
         largest = int(math.exp((own + 1) * width) + 2)
         # Empty segments say nothing, so there are more segments than anyone needs, and only full ones count.
-        segments = (largest * (100 - percent) // percent + 1 + int(spare(largest))) * 5 // 4 + 8
+        segments = largest * (100 - percent) // percent + 1 + int(spare(largest))
+        segments += int(3 * segments * math.exp(-largest / segments)) + 3  # three times those likely to be empty
         place = ((mix(found + np.uint64(own)) >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         sums = np.zeros(segments, np.uint64)
         np.add.at(sums, place.astype(np.int64), found)
