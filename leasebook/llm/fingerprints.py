@@ -1,17 +1,20 @@
 """Order-sensitive document fingerprints, computed with SQL functions only.
 
-Order MinHash: of a text's word pairs, numbered by occurrence, the smallest hashes are chosen,
-and hashed together in the order in which they stand in the text. Texts a few edits apart keep
-most of these tuples; the same words in another order do not.
+Order MinHash: of a text's runs of six letters, numbered by occurrence, the smallest hashes are
+chosen, and hashed together in the order in which they stand in the text. Texts a few edits apart
+keep most of these tuples; the same words in another order do not. Runs of letters, unlike words,
+also serve scripts without spaces.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-PLACE_BITS = 24  # of a packed word pair, the rest is its hash
+from leasebook.session import stage
+
+LETTERS = 6
+PLACE_BITS = 31  # of a packed run of letters, the rest is its hash; no string has more places
 SLOT_BITS = 6
-BLOCK_BITS = 8
 
 
 def _with(value: Column, use) -> Column:
@@ -22,31 +25,30 @@ def _with(value: Column, use) -> Column:
 def fingerprint(text: Column) -> Column:
     """Up to 64 tuple hashes of a text, as an array of long.
 
-    Each word pair becomes its hash followed by its place. Sorted, they fall into 64 slots by
-    their first bits, and equal pairs stand in order of occurrence. The two smallest of each
+    Each run of letters becomes its hash followed by its place. Sorted, they fall into 64 slots
+    by their first bits, and equal runs stand in order of occurrence. The two smallest of each
     slot, put back in text order, make its tuple.
     """
-    slot = lambda pair: F.shiftrightunsigned(pair, 64 - SLOT_BITS)
-    place = lambda pair: pair.bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long"))
-    high = lambda pair: F.shiftright(pair, PLACE_BITS)
+    slot = lambda run: F.shiftrightunsigned(run, 64 - SLOT_BITS)
+    place = lambda run: run.bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long"))
+    high = lambda run: F.shiftright(run, PLACE_BITS)
 
-    def pairs(words):
-        return F.transform(words, lambda word, i: F.shiftleft(
-            high(F.xxhash64(word, F.get(words, i + 1))), PLACE_BITS).bitwiseOR(
-            i.cast("long").bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long"))))
+    def runs(letters):
+        return F.transform(letters, lambda letter, i: F.shiftleft(
+            F.xxhash64(letter, *(F.get(letters, i + k) for k in range(1, LETTERS))), PLACE_BITS).bitwiseOR(i.cast("long")))
 
     def tuples(ordered):
-        def smallest(pair, i):
+        def smallest(run, i):
             after = F.get(ordered, i + 1)
-            alone = after.isNull() | (slot(after) != slot(pair))
+            alone = after.isNull() | (slot(after) != slot(run))
             return F.when(
-                (i == 0) | (slot(F.get(ordered, i - 1)) != slot(pair)),
-                F.when(alone, F.xxhash64(high(pair)))
-                .when(place(pair) < place(after), F.xxhash64(high(pair), high(after)))
-                .otherwise(F.xxhash64(high(after), high(pair))))
+                (i == 0) | (slot(F.get(ordered, i - 1)) != slot(run)),
+                F.when(alone, F.xxhash64(high(run)))
+                .when(place(run) < place(after), F.xxhash64(high(run), high(after)))
+                .otherwise(F.xxhash64(high(after), high(run))))
         return F.filter(F.transform(ordered, smallest), lambda found: found.isNotNull())
 
-    return _with(F.split(text, " "), lambda words: _with(F.sort_array(pairs(words)), tuples))
+    return _with(F.split(text, ""), lambda letters: _with(F.sort_array(runs(letters)), tuples))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -59,30 +61,21 @@ def as_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda value: F.lpad(F.hex(value), 16, "0")), "")
 
 
-def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
-    """Add ``next``, a struct of the ``carried`` columns of the next row by descending ``at``.
+def with_next(rows: DataFrame) -> DataFrame:
+    """Add ``next``, the ``row`` that follows by descending ``doc_id``; the last is followed by the first.
 
-    The last row is followed by the first. Rows meet their neighbours in blocks of nearby ids;
-    the first row of each block also goes to the last row of the block before it.
+    ``row`` tells rows apart and decides between equal ids; missing ids come last. Rows are dealt
+    into ranges, and only the first row of each range is compared with other ranges.
     """
-    order = [F.col("at").desc(), *(F.col(c) for c in carried)]
-    docs = docs.withColumn("block", F.shiftright("at", BLOCK_BITS)).withColumn("carry", F.struct(*carried))
-    inside = docs.withColumn("next", F.lead("carry").over(Window.partitionBy("block").orderBy(*order)))
-
-    # The neighbour of each block among non-empty blocks, found in groups of blocks.
-    blocks = docs.select("block", "at").groupBy("block").agg(F.max("at").alias("head")) \
-        .withColumn("group", F.shiftright("block", 12))
-    groups = blocks.groupBy("group").agg(F.max("head").alias("head"))
-    everything = Window.partitionBy(F.lit(0)).orderBy(F.desc("group"))
-    whole = everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    groups = groups.select("group", F.coalesce(F.lead("head").over(everything), F.max("head").over(whole)).alias("far"))
-    near = F.lead("head").over(Window.partitionBy("group").orderBy(F.desc("block")))
-    heads = blocks.withColumn("near", near).join(groups, "group") \
-        .select(F.col("block").alias("from"), F.coalesce("near", "far").alias("head"))
-    first = docs.select("at", "carry").join(heads.withColumnRenamed("head", "at"), "at") \
-        .groupBy("from").agg(F.min("carry").alias("first"))
-    return inside.join(first, F.col("next").isNull() & (F.col("block") == F.col("from")), "left") \
-        .withColumn("next", F.coalesce("next", "first")).drop("block", "carry", "from", "first")
+    order = [F.col("doc_id").desc_nulls_last(), F.col("row").asc()]
+    ranges = stage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy("range").orderBy(*order)
+    ranges = ranges.withColumns({"next": F.lead("row").over(inside), "place": F.row_number().over(inside)})
+    firsts = ranges.filter("place = 1").select("range", F.col("row").alias("first"))
+    over = Window.partitionBy(F.lit(0)).orderBy("range")
+    whole = over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = firsts.select("range", F.coalesce(F.lead("first").over(over), F.first("first").over(whole)).alias("first"))
+    return ranges.join(firsts, "range").withColumn("next", F.coalesce("next", "first")).drop("range", "place", "first")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -95,17 +88,26 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     to that of the edited text and to that of the next document.
 
     One row per input row. A null text is empty; a null ``doc_id`` comes after all others;
-    repeated ids follow each other by text. Other columns are ignored.
+    different texts of one id follow each other, and rows that repeat both count as one document.
+    An empty table gives no rows, texts may be of any length, and other columns are ignored.
+
+    Neighbours are found from ids and lengths. Of each text only the piece that its neighbour
+    needs is sent on.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    own = docs.withColumn("at", F.coalesce("doc_id", F.lit(-2**63))).withColumn("found", fingerprint(F.col("text")))
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("row"))
+    rows = docs.groupBy("row", "doc_id").agg(F.max(F.length("text")).alias("n_chars"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = with_next(own, ["text", "found"]).withColumn("n_chars", F.length("text").cast("long")) \
-        .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut),
-                                       F.substring("next.text", F.lit(1), cut))) \
+    links = stage(with_next(rows).select(F.col("next").alias("row"), F.struct("row", "doc_id", "n_chars", cut.alias("cut")).alias("before")), "neighbours")
+
+    own = docs.select("row", "text", fingerprint(F.col("text")).alias("found"))
+    pieces = own.join(links, "row").groupBy(F.col("before.row").alias("row"), "before").agg(
+        F.first(F.substring("text", F.lit(1), F.col("before.cut"))).alias("piece"), F.first("found").alias("next_found"))
+    edited = own.join(pieces, "row").withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), F.col("before.n_chars") - F.col("before.cut")), "piece")) \
         .withColumn("edited_found", fingerprint(F.col("edited")))
     return edited.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("found")).alias("fingerprint"),
-        as_text(F.col("edited_found")).alias("edited_fingerprint"),
+        "before.doc_id", F.col("before.n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("found")).alias("fingerprint"), as_text(F.col("edited_found")).alias("edited_fingerprint"),
         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-        likeness(F.col("found"), F.col("next.found")).alias("near_next"))
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"))
