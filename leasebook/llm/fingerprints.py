@@ -1,9 +1,9 @@
 """Order-sensitive document fingerprints, computed with SQL functions only.
 
-Order MinHash: of a text's runs of six letters, numbered by occurrence, the smallest hashes are
-chosen, and hashed together in the order in which they stand in the text. Texts a few edits apart
-keep most of these tuples; the same words in another order do not. Runs of letters, unlike words,
-also serve scripts without spaces.
+Order MinHash: of a text's word pairs, numbered by occurrence, the smallest hashes are chosen,
+and hashed together in the order in which they stand in the text. Texts a few edits apart keep
+most of these tuples; the same words in another order do not. In scripts without spaces, such as
+Japanese or Thai, each letter counts as a word.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leasebook.session import stage
 
-LETTERS = 6
-PLACE_BITS = 31  # of a packed run of letters, the rest is its hash; no string has more places
+WORD_END = r" |(?<=[^\x{0}-\x{DFF}])"  # a space, or any letter of the blocks from Thai on
+PLACE_BITS = 31  # of a packed word pair, the rest is its hash; no string has more places
 SLOT_BITS = 6
 
 
@@ -25,30 +25,30 @@ def _with(value: Column, use) -> Column:
 def fingerprint(text: Column) -> Column:
     """Up to 64 tuple hashes of a text, as an array of long.
 
-    Each run of letters becomes its hash followed by its place. Sorted, they fall into 64 slots
-    by their first bits, and equal runs stand in order of occurrence. The two smallest of each
+    Each word pair becomes its hash followed by its place. Sorted, they fall into 64 slots
+    by their first bits, and equal pairs stand in order of occurrence. The two smallest of each
     slot, put back in text order, make its tuple.
     """
-    slot = lambda run: F.shiftrightunsigned(run, 64 - SLOT_BITS)
-    place = lambda run: run.bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long"))
-    high = lambda run: F.shiftright(run, PLACE_BITS)
+    slot = lambda pair: F.shiftrightunsigned(pair, 64 - SLOT_BITS)
+    place = lambda pair: pair.bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long"))
+    high = lambda pair: F.shiftright(pair, PLACE_BITS)
 
-    def runs(letters):
-        return F.transform(letters, lambda letter, i: F.shiftleft(
-            F.xxhash64(letter, *(F.get(letters, i + k) for k in range(1, LETTERS))), PLACE_BITS).bitwiseOR(i.cast("long")))
+    def pairs(words):
+        return F.transform(words, lambda word, i: F.shiftleft(
+            F.xxhash64(word, F.get(words, i + 1)), PLACE_BITS).bitwiseOR(i.cast("long")))
 
     def tuples(ordered):
-        def smallest(run, i):
+        def smallest(pair, i):
             after = F.get(ordered, i + 1)
-            alone = after.isNull() | (slot(after) != slot(run))
+            alone = after.isNull() | (slot(after) != slot(pair))
             return F.when(
-                (i == 0) | (slot(F.get(ordered, i - 1)) != slot(run)),
-                F.when(alone, F.xxhash64(high(run)))
-                .when(place(run) < place(after), F.xxhash64(high(run), high(after)))
-                .otherwise(F.xxhash64(high(after), high(run))))
+                (i == 0) | (slot(F.get(ordered, i - 1)) != slot(pair)),
+                F.when(alone, F.xxhash64(high(pair)))
+                .when(place(pair) < place(after), F.xxhash64(high(pair), high(after)))
+                .otherwise(F.xxhash64(high(after), high(pair))))
         return F.filter(F.transform(ordered, smallest), lambda found: found.isNotNull())
 
-    return _with(F.split(text, ""), lambda letters: _with(F.sort_array(runs(letters)), tuples))
+    return _with(F.split(text, WORD_END), lambda words: _with(F.sort_array(pairs(words)), tuples))
 
 
 def likeness(left: Column, right: Column) -> Column:
