@@ -25,8 +25,8 @@ def _with(value: Column, use) -> Column:
 def fingerprint(text: Column) -> Column:
     """Up to 64 tuple hashes of a text, as an array of long.
 
-    Each word pair becomes its hash followed by its place. Sorted, they fall into 64 slots
-    by their first bits, and equal pairs stand in order of occurrence. The two smallest of each
+    Each word pair becomes its hash followed by its place. Sorted, they fall into 64 slots by
+    their first bits, and equal pairs stand in order of occurrence. The two smallest of each
     slot, put back in text order, make its tuple.
     """
     slot = lambda pair: F.shiftrightunsigned(pair, 64 - SLOT_BITS)
@@ -101,8 +101,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     links = stage(with_next(rows).select(F.col("next").alias("row"), F.struct("row", "doc_id", "n_chars", cut.alias("cut")).alias("before")), "neighbours")
 
     own = docs.select("row", "text", fingerprint(F.col("text")).alias("found"))
-    pieces = own.join(links, "row").groupBy(F.col("before.row").alias("row"), "before").agg(
-        F.first(F.substring("text", F.lit(1), F.col("before.cut"))).alias("piece"), F.first("found").alias("next_found"))
+    pieces = own.join(links, "row").groupBy(F.col("before.row").alias("row")).agg(
+        F.first("before").alias("before"), F.first(F.substring("text", F.lit(1), F.col("before.cut"))).alias("piece"), F.first("found").alias("next_found"))
     edited = own.join(pieces, "row").withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.col("before.n_chars") - F.col("before.cut")), "piece")) \
         .withColumn("edited_found", fingerprint(F.col("edited")))
