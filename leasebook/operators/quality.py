@@ -1,9 +1,8 @@
 """Data-quality building blocks: repeated keys and rows, dangling links, profiles.
 
-Counting copies never gathers a group in one task. Repeated rows are first
-counted per group *and input partition*, so the rows of even a very large
-group of copies stay spread over the tasks that read them; only the small
-per-partition counts meet in the shuffle.
+Counting copies never gathers a group in one task. Repeated rows are counted
+where they are read, so only one row per group and task meets in the shuffle,
+however large a group of copies is.
 """
 
 from __future__ import annotations
@@ -17,27 +16,26 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
-def rows_with_repeated_key(df: DataFrame, key: str) -> DataFrame:
-    """Every row whose key occurs more than once."""
-    return df.join(repeated_keys(df, key).select(key), key, "left_semi")
+COPIES_AT_ONCE = 10_000
 
 
-def extra_copies(df: DataFrame, key: str) -> DataFrame:
-    """One row (its ``key`` value) per copy of a row beyond the first identical one.
+def _times(df: DataFrame, column: str, n: Column) -> DataFrame:
+    """``column`` of each row ``n`` times, at least once; a few thousand copies are made at a time."""
+    whole, rest = F.floor((n - 1) / COPIES_AT_ONCE), (n - 1) % COPIES_AT_ONCE + 1
+    sizes = F.concat(F.array_repeat(F.lit(COPIES_AT_ONCE), whole.cast("int")), F.array(rest.cast("int")))
+    return df.select(column, F.explode(sizes).alias("_size")) \
+        .select(column, F.explode(F.array_repeat(F.lit(True), F.col("_size"))).alias("_copy")).select(column)
 
-    Copies are counted per group and input partition; the partition that
-    holds the first copy (the lowest partition id) gives one fewer.
-    """
-    cols = df.columns
-    per_part = df.withColumn("_part", F.spark_partition_id()) \
-        .groupBy(*cols, "_part").agg(F.count(F.lit(1)).alias("_n")).alias("p")
-    first = per_part.groupBy(*cols).agg(F.min("_part").alias("_first")).alias("f")
-    joined = per_part.join(first, [F.col(f"p.{c}").eqNullSafe(F.col(f"f.{c}")) for c in cols])
-    emit = (F.col("_n") - F.when(F.col("_part") == F.col("_first"), 1).otherwise(0))
-    return joined.select(F.col(f"p.{key}").alias(key), emit.alias("_emit")) \
-        .where(F.col("_emit") > 0) \
-        .select(key, F.explode(F.sequence(F.lit(1), F.col("_emit"))).alias("_copy")) \
-        .select(key)
+
+def keys_of_repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """The key of every row whose key occurs more than once, once per row; NULL is no key."""
+    return _times(repeated_keys(df, key).where(F.col(key).isNotNull()), key, F.col("rows"))
+
+
+def extra_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row (its ``key`` value) per copy of a row beyond the first identical one."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return _times(groups, key, F.col("_n") - 1)
 
 
 def dangling(df: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
