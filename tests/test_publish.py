@@ -110,3 +110,19 @@ def test_an_empty_id_table_keeps_all_rows(spark):
     rows = spark.range(3).withColumnRenamed("id", "lease_id")
     assert filters.select_leases(rows, rows.where("lease_id > 5")).count() == 3
     assert filters.select_leases(rows, rows.where("lease_id = 1")).count() == 1
+
+
+def test_folders_are_listed_by_a_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="listed-")
+    few = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(few + 8).selectExpr("id as lease_id", "id as value")
+    files.sink_partitioned_parquet(rows, root, partition_by=("lease_id",))
+    group = f"list {root}"
+    spark.sparkContext.setJobGroup(group, "list folders")
+    stored = files.read_partitioned_parquet(spark, root, rows.schema)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup(group)
+             for stage in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("other", "after the listing")
+    assert tasks and max(tasks) <= few
+    assert _same(stored, rows)
