@@ -126,3 +126,21 @@ def test_folders_are_listed_by_a_few_tasks(spark):
     spark.sparkContext.setJobGroup("other", "after the listing")
     assert tasks and max(tasks) <= few
     assert _same(stored, rows)
+
+
+def test_folders_on_a_local_disk_start_no_process_each(spark):
+    """Names that need escaping, nulls and files of another writer included."""
+    root = tempfile.mkdtemp(prefix="folders-")
+    keys = F.expr("case when id % 50 = 0 then null when id % 50 = 1 then '' when id % 50 = 2 then 'a/b=c%é' else string(id) end")
+    rows = spark.range(400).select(keys.alias("name"), F.col("id").cast("decimal(10,2)").alias("value"))
+    stored = rows.withColumn("name", F.when(F.col("name") != "", F.col("name")))
+    read = lambda: files.read_partitioned_parquet(spark, root, rows.schema)
+    files.sink_partitioned_parquet(rows, root, partition_by=("name",))
+    assert _same(read(), stored)
+    assert not glob.glob(f"{root}/*/.*.crc") and not glob.glob(f"{root}/_staged*")
+    # Spark's own writer replaces a partition; then each of both kinds is replaced.
+    one = lambda name, value: rows.where(F.col("name") == name).withColumn("value", F.lit(value).cast("decimal(10,2)"))
+    one("7", 1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name").parquet(root)
+    files.sink_partitioned_parquet(one("7", 2).union(one("8", 3)), root, partition_by=("name",), dynamic=True)
+    others = stored.where("name is null or name not in ('7', '8')")
+    assert _same(read(), others.union(one("7", 2)).union(one("8", 3)))
