@@ -75,3 +75,12 @@ def test_rate_solver_finds_rates_far_from_the_usual():
     for rate in (1e6, 300.0, 0.1, -0.9999):
         times = np.array([0.0, 1.0])
         assert solve_rate(times, np.array([-1.0, 1.0 + rate])) == pytest.approx(rate, rel=1e-6)
+
+
+def test_rate_solver_refines_a_rate_in_a_few_steps(monkeypatch):
+    calls, value = [], yields._npv
+    monkeypatch.setattr(yields, "_npv", lambda *args: calls.append(1) or value(*args))
+    times, flows = np.array([0.0, 1.0, 2.0]), np.array([-100.0, 60.0, 60.0])
+    rate = (0.6 + (0.36 + 2.4) ** 0.5) / 2 - 1
+    assert yields.solve_rate(times, flows) == pytest.approx(rate, abs=1e-13)
+    assert len(calls) <= 11
